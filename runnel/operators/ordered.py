@@ -25,7 +25,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,14 +36,20 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+SLICE = "_slice"
+
+
 def order_slices(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition on ``order`` and sort each partition: partition ``i``
-    holds an earlier slice of the order than ``i + 1``. The result is
-    checkpointed, so every later use sees the same slices."""
+    """Range-partition on ``order`` and sort each partition: slice ``i``
+    holds an earlier part of the order than slice ``i + 1``. Each row keeps
+    its slice number in ``_slice`` (a task's partition id is not enough once
+    the rows are unioned with others). The result is checkpointed, so every
+    later use sees the same slices."""
     checkpoint_root(df.sparkSession)
     cols = [F.col(c) for c in order]
     sliced = (df.repartitionByRange(_partitions(df, partitions), *cols)
-              .sortWithinPartitions(*cols))
+              .sortWithinPartitions(*cols)
+              .withColumn(SLICE, F.spark_partition_id()))
     return sliced.checkpoint(eager=True)
 
 
@@ -52,8 +57,6 @@ def _prior_max_scan(value_col: str, id_col: str | None):
     """Per-partition scan: exclusive running maximum of ``value_col``; rows
     whose id equals the previous row's id (identical copies) are dropped."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ctx = TaskContext.get()
-        pid = ctx.partitionId() if ctx else 0
         running = None
         last_id = None
         for batch in batches:
@@ -76,7 +79,7 @@ def _prior_max_scan(value_col: str, id_col: str | None):
             if running is None:
                 prior[0] = pd.NA
             running = int(upto[-1])
-            yield batch.assign(_pid=np.int32(pid), _local=prior)
+            yield batch.assign(_local=prior)
     return scan
 
 
@@ -91,19 +94,17 @@ def with_prior_max(df: DataFrame, order: Sequence[str], value_col: str, out_col:
     side. ``value_col`` must not be null.
     """
     slices = order_slices(df, order, partitions)
-    carry = (slices.groupBy(F.spark_partition_id().alias("_pid"))
-             .agg(F.max(value_col).alias("_pmax"))
-             .select("_pid", F.max("_pmax").over(
-                 Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    carry = (slices.groupBy(SLICE).agg(F.max(value_col).alias("_pmax"))
+             .select(SLICE, F.max("_pmax").over(
+                 Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1))
                  .alias("_carry")))
-    schema = T.StructType(df.schema.fields + [
-        T.StructField("_pid", T.IntegerType()), T.StructField("_local", T.LongType())])
+    schema = T.StructType(slices.schema.fields + [T.StructField("_local", T.LongType())])
     local = slices.mapInPandas(_prior_max_scan(value_col, id_col), schema)
-    joined = local.join(F.broadcast(carry), "_pid", "left")
+    joined = local.join(F.broadcast(carry), SLICE, "left")
     parts = [F.col("_local"), F.col("_carry")]
     if initial is not None:
         parts.append(initial if isinstance(initial, Column) else F.lit(initial).cast("long"))
-    return joined.withColumn(out_col, F.greatest(*parts)).drop("_pid", "_local", "_carry")
+    return joined.withColumn(out_col, F.greatest(*parts)).drop(SLICE, "_local", "_carry")
 
 
 def with_watermark_ms(df: DataFrame, order: Sequence[str], time_col: str, delay_ms: int,
