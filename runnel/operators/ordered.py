@@ -36,6 +36,12 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def slices_for(df: DataFrame) -> int:
+    """A slice count that follows the input's size: one per input partition
+    (the file source already cuts input into partitions of bounded bytes)."""
+    return max(1, df.rdd.getNumPartitions())
+
+
 SLICE = "_slice"
 
 

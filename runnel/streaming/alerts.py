@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runnel.functions.events import is_type
-from runnel.operators.ordered import with_watermark_ms
+from runnel.operators.ordered import slices_for, with_watermark_ms
 from runnel.operators.patterns import match_sequence
 from runnel.streaming import state as st
 
@@ -69,10 +69,11 @@ def fail_alerts(state_root: str, output_root: str, keyed: bool = True,
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = st.previous_max(spark, state_root, batch_id)
-        after = st.batch_max(batch, "event_ms", before)
         rows = batch.select(*RECORD, "arrival_ts")
         marked = with_watermark_ms(rows, ARRIVAL, "event_ms", delay_ms, out_col="W",
-                                   id_col="event_id", initial_max=before)
+                                   partitions=slices_for(batch), id_col="event_id",
+                                   initial_max=before).persist()
+        after = st.batch_max(marked, "event_ms", before)
         fresh = marked.where(F.col("W").isNull() | (F.col("event_ms") > F.col("W")))
         if keyed:
             fresh = fresh.where(F.col("user_id").isNotNull())
@@ -86,6 +87,7 @@ def fail_alerts(state_root: str, output_root: str, keyed: bool = True,
         if final_upto is None:
             st.write_state(candidates, state_root, "pending", batch_id)
             st.write_max(spark, state_root, batch_id, after)
+            marked.unpersist()
             return
         open_rows = candidates.where(F.col("event_ms") > F.lit(final_upto)).withColumn(
             "was_final", F.lit(False))
@@ -97,6 +99,7 @@ def fail_alerts(state_root: str, output_root: str, keyed: bool = True,
                       .withColumn("was_final", F.lit(True)))
         st.write_state(open_rows.unionByName(last_final), state_root, "pending", batch_id)
         st.write_max(spark, state_root, batch_id, after)
+        marked.unpersist()
     return process
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runnel.functions.events import window_end_ms
-from runnel.operators.ordered import with_watermark_ms
+from runnel.operators.ordered import slices_for, with_watermark_ms
 from runnel.streaming import state as st
 
 
@@ -43,7 +43,8 @@ def mark_batch(batch: DataFrame, spec: WindowSpec, prior_max: int | None) -> Dat
     """Records with a key, each with its watermark ``W`` and ``window_end``."""
     rows = batch.where(F.col(spec.key).isNotNull())
     marked = with_watermark_ms(rows, list(spec.order), spec.time_col, spec.delay_ms,
-                               out_col="W", id_col=spec.id_col, initial_max=prior_max)
+                               out_col="W", partitions=slices_for(batch), id_col=spec.id_col,
+                               initial_max=prior_max)
     return marked.withColumn("window_end", window_end_ms(spec.time_col, spec.size_ms))
 
 
@@ -70,12 +71,13 @@ def is_late(spec: WindowSpec) -> Column:
 
 def _advance(batch: DataFrame, spec: WindowSpec, root: str, batch_id: int
              ) -> tuple[DataFrame, int | None, int | None]:
-    """Marked records of the batch, the greatest time before it and after it."""
+    """Marked records of the batch (kept for the batch's several outputs;
+    the caller releases them), the greatest time before it and after it."""
     spark = batch.sparkSession
     before = st.previous_max(spark, root, batch_id)
-    keyed = batch.where(F.col(spec.key).isNotNull())
-    after = st.batch_max(keyed, spec.time_col, before)
-    return mark_batch(batch, spec, before), before, after
+    marked = mark_batch(batch, spec, before).persist()
+    after = st.batch_max(marked, spec.time_col, before)
+    return marked, before, after
 
 
 # -- totals emitted once per closed window ----------------------------------------------
@@ -101,6 +103,7 @@ def closed_window_totals(spec: WindowSpec, state_root: str, output_root: str):
         st.write_output(merged.where(done), output_root, batch_id)
         st.write_state(merged.where(~done), state_root, "open", batch_id)
         st.write_max(spark, state_root, batch_id, after)
+        marked.unpersist()
     return process
 
 
@@ -188,6 +191,7 @@ def window_firings(spec: WindowSpec, state_root: str, output_root: str):
                        .where(~expired))
         st.write_state(after_state, state_root, "windows", batch_id)
         st.write_max(spark, state_root, batch_id, after)
+        marked.unpersist()
     return process
 
 
@@ -257,4 +261,5 @@ def running_window_totals(spec: WindowSpec, state_root: str, output_root: str,
                   .where(~closed))
         st.write_state(merged, state_root, "windows", batch_id)
         st.write_max(spark, state_root, batch_id, after)
+        marked.unpersist()
     return process
