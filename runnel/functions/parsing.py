@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 instant: date, 'T', time, optional milliseconds, 'Z' or +hh:mm / -hh:mm.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?(Z|[+-]\d{2}:\d{2})\z"
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 # Text rendering of an event time, in UTC.
 DISPLAY_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss.SSS"
-INT_PATTERN = r"^-?\d+$"
+INT_PATTERN = r"^-?\d+\z"
 INTEGER_JSON_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -44,7 +44,7 @@ def strict_int(text: Column | str) -> Column:
 def parse_time_key_count(line: Column | str) -> Column:
     """``time,key,count`` text (one trailing CR ignored) to
     ``struct<valid, atime_ms, key, cnt>``; the key is kept exactly as written."""
-    body = F.regexp_replace(_col(line), r"\r$", "")
+    body = F.regexp_replace(_col(line), r"\r\z", "")
     parts = F.split(body, ",", -1)
     atime = iso_to_ms(F.get(parts, 0))
     cnt = strict_int(F.get(parts, 2))

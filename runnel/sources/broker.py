@@ -24,7 +24,7 @@ def topic_matches(topic_col: Column, name: str | None = None,
         raise ValueError("give exactly one of name and pattern")
     if name is not None:
         return topic_col == F.lit(name)
-    return topic_col.rlike(f"^(?:{pattern})$")
+    return topic_col.rlike(f"^(?:{pattern})\\z")
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str | None = None,

@@ -20,7 +20,7 @@ PERSON_SCHEMA = T.StructType([T.StructField("name", T.StringType()),
 _PERSON_TEXT = T.StructType([T.StructField("name", T.StringType()),
                              T.StructField("age", T.StringType()),
                              T.StructField("_corrupt_record", T.StringType())])
-AGE_PATTERN = r"^[+-]?\d+$"
+AGE_PATTERN = r"^[+-]?\d+\z"
 # Never equal to a field, so that an empty field reads as empty text, not null.
 _NO_NULL_TOKEN = "\u0000"
 
@@ -64,11 +64,12 @@ def read_people_csv(spark: SparkSession, folder: str, recursive: bool = True,
 
     The schema is given, never inferred. A valid row has exactly two fields
     and an age of an optional sign and digits that fits an int, with no
-    spaces; names are kept as written (quotes removed, spaces kept). Invalid
+    spaces; names are kept as written (enclosing quotes removed, a doubled
+    quote read as one, spaces kept). Invalid
     rows go to ``quarantine_path`` with their file and raw text.
     """
     reader = (spark.read.schema(_PERSON_TEXT)
-              .option("header", "true").option("mode", "PERMISSIVE")
+              .option("header", "true").option("mode", "PERMISSIVE").option("escape", '"')
               .option("columnNameOfCorruptRecord", "_corrupt_record")
               .option("nullValue", _NO_NULL_TOKEN)
               .option("ignoreLeadingWhiteSpace", "false")
@@ -96,7 +97,7 @@ def write_delimited(df: DataFrame, folder: str, sep: str = "|",
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     (df.write.mode("overwrite").option("sep", sep).option("header", "false")
-     .option("lineSep", LINE_SEP)
+     .option("lineSep", LINE_SEP).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(folder))
 
@@ -106,7 +107,7 @@ def read_delimited(spark: SparkSession, folder: str, schema: T.StructType,
     """Read headerless delimited files with a fixed schema; under ``strict``
     a row that does not fit the schema fails the read."""
     return (spark.read.schema(schema).option("sep", sep).option("header", "false")
-            .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+            .option("mode", "FAILFAST" if strict else "PERMISSIVE").option("escape", '"')
             .option("nullValue", _NO_NULL_TOKEN)
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
