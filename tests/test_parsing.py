@@ -6,7 +6,6 @@ import json
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from runnel.plans.broker import parse_login_messages
 from runnel.plans.feed import parse_feed
@@ -117,4 +116,3 @@ def test_login_topic_subscription(spark, topic, kept):
     from runnel.plans.broker import login_topics
     df = spark.createDataFrame([(topic,)], "topic string")
     assert (df.where(login_topics(df)).count() == 1) == kept
-    assert F is not None

@@ -8,7 +8,6 @@ import random
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
 
 from multiset import same_rows
 from runnel.streaming import feedback, login_jobs
@@ -152,4 +151,3 @@ def test_feedback_loop_and_round_limit(spark, scratch):
                                      os.path.join(scratch, "limited"), max_rounds=3)
     with pytest.raises(feedback.FeedbackLimitExceeded):
         process(spark.createDataFrame([(1, 5)], schema), 0)
-    assert F is not None
