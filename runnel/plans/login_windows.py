@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.events import zero_if_null
+from runnel.operators.reduce import Accumulator, mergeable_aggregate
 from runnel.operators.windows import (distinct_events, first_by, last_by,
                                       truncating_average, with_window)
 from runnel.tables import read_table
@@ -90,6 +91,23 @@ def login_window_average_exact(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("total") / F.col("rows")).alias("average")))
 
 
+# (total, rows) of cnt: the windowed average as a user-defined mergeable aggregate.
+SUM_AND_COUNT = Accumulator(
+    create=lambda: (0, 0),
+    add=lambda acc, rows: (acc[0] + int(rows["cnt"].sum()), acc[1] + len(rows)),
+    merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
+    result=lambda acc: {"rows": acc[1], "total": acc[0], "average": acc[0] / acc[1]})
+
+
+def login_window_average_two_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact window mean through a user-defined accumulator: each task
+    folds its rows per window, and only the partial (total, rows) pairs are
+    shuffled and merged."""
+    rows = keyed_attempts(spark, data_dir, require_cnt=True)
+    return mergeable_aggregate(rows, ["user_id", "window_end"], ["cnt"], SUM_AND_COUNT,
+                               "rows long, total long, average double")
+
+
 def login_window_count_with_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, exclusive window end and the ``cnt`` total as a double."""
     return (keyed_attempts(spark, data_dir)

@@ -23,6 +23,7 @@ CASES = [
     (login_windows.login_window_average_trunc, login_windows.WINDOW_TRUNCATING_AVERAGE_SQL),
     (login_windows.login_window_average_exact, login_windows.WINDOW_EXACT_AVERAGE_SQL),
     (login_windows.login_window_count_with_end, login_windows.WINDOW_TOTAL_WITH_END_SQL),
+    (login_windows.login_window_average_two_phase, login_windows.WINDOW_EXACT_AVERAGE_SQL),
     (login_lateness.login_late_rows, login_lateness.LATE_ROWS_SQL),
     (login_lateness.login_late_rows_ascending, login_lateness.LATE_ROWS_ASCENDING_SQL),
     (login_lateness.login_window_lateness_final, login_lateness.LATENESS_FINAL_SQL),
