@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.parsing import parse_login_json
+from runnel.operators.routing import split_by_flag
 from runnel.session import scratch_path
 from runnel.sources.broker import MESSAGE_ID, topic_matches
 from runnel.tables import read_table
@@ -46,14 +47,11 @@ def broker_login_parse(spark: SparkSession, data_dir: str,
                        quarantine_path: str | None = None) -> DataFrame:
     """Typed login records from the login topics; messages that do not parse
     are written to a quarantine table (topic, partition, offset, value)."""
-    parsed = parse_login_messages(read_table(spark, data_dir, "broker_records"))
-    quarantine_path = quarantine_path or scratch_path(spark, "broker-quarantine")
-    (parsed.where(~F.col("p.valid"))
-     .select("topic", "kafka_partition", "kafka_offset", "value")
-     .write.mode("overwrite").parquet(quarantine_path))
-    return parsed.where(F.col("p.valid")).select(
-        "topic", "kafka_partition", "kafka_offset", "p.user_id", "p.ip", "p.event_type",
-        "p.event_ms", "p.cnt")
+    parsed = parse_login_messages(read_table(spark, data_dir, "broker_records")).select(
+        "topic", "kafka_partition", "kafka_offset", "value", "p.*")
+    return split_by_flag(parsed, "valid", PARSED_COLUMNS,
+                         ["topic", "kafka_partition", "kafka_offset", "value"],
+                         quarantine_path or scratch_path(spark, "broker-quarantine"))
 
 
 # DuckDB statement of the offsets report.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.parsing import ms_to_text, parse_time_key_count
+from runnel.operators.routing import split_by_flag
 from runnel.operators.windows import with_window
 from runnel.session import scratch_path
 from runnel.tables import read_table
@@ -27,11 +28,11 @@ def feed_lines_parse(spark: SparkSession, data_dir: str,
                      quarantine_path: str | None = None) -> DataFrame:
     """Typed feed records with the time in epoch ms and as text; bad lines
     go to a quarantine table with their ``line_id`` and raw value."""
-    parsed = parse_feed(read_table(spark, data_dir, "feed_lines"))
-    quarantine_path = quarantine_path or scratch_path(spark, "feed-quarantine")
-    (parsed.where(~F.col("p.valid")).select("line_id", "value")
-     .write.mode("overwrite").parquet(quarantine_path))
-    return valid_feed(parsed).withColumn("atime_text", ms_to_text("atime_ms"))
+    parsed = parse_feed(read_table(spark, data_dir, "feed_lines")).select(
+        "line_id", "value", "p.*", ms_to_text("p.atime_ms").alias("atime_text"))
+    return split_by_flag(parsed, "valid", ["line_id", "atime_ms", "key", "cnt", "atime_text"],
+                         ["line_id", "value"],
+                         quarantine_path or scratch_path(spark, "feed-quarantine"))
 
 
 def feed_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
