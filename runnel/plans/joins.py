@@ -1,8 +1,8 @@
-"""Joins of records with reference tables, with and without strategy requests.
+"""Joins of records with lookup tables, with and without strategy requests.
 
 ``word_records`` has one very frequent word and ``login_events`` one account
 holding about a tenth of all attempts. The dictionary and account tables are
-reference tables, so the default here is to broadcast them (after a row-count
+lookup tables, so the default here is to broadcast them (after a row-count
 check) and never shuffle the large side by its skewed key. The explicitly
 shuffled strategies rely on adaptive execution to split a hot key's partition.
 """

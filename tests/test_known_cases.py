@@ -85,11 +85,11 @@ def test_fail_fail_success(spark):
     assert [(r.first_ms, r.success_ms, r.success_ip) for r in out] == [(0, 900, "c")]
 
 
-F10 = FAILS[:3] + [("2", "192.168.10,10", "fail", 3200, 4)]
+WINDOW_ROWS = FAILS[:3] + [("2", "192.168.10,10", "fail", 3200, 4)]
 
 
 def test_window_functions(spark, scratch):
-    d = table_dir(spark, scratch, login_events=logins(spark, F10))
+    d = table_dir(spark, scratch, login_events=logins(spark, WINDOW_ROWS))
     s = {(r.user_id, r.window_end): (r.ip, r.event_ms, r.total)
          for r in login_windows.login_window_sum(spark, d).collect()}
     assert s == {("1", 3000): ("192.168.0.1", 1000, 6), ("2", 6000): ("192.168.10,10", 3200, 4)}
