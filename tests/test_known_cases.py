@@ -188,3 +188,20 @@ def test_hint_refusals_and_allowed(spark):
             else:
                 with pytest.raises(ValueError, match=f"{how}.*{strategy}"):
                     hinted_join(left, right, "k", how, strategy)
+
+
+@pytest.mark.parametrize("keys", [["user_id"], []])
+def test_hot_buckets_split_finer_with_same_matches(spark, odd_dir, keys):
+    from runnel.functions.events import is_type
+    from runnel.operators.patterns import match_sequence
+    from runnel.tables import read_table
+    ev = read_table(spark, odd_dir, "login_events").where(F.col("user_id").isNotNull())
+    steps = [("first", is_type("fail")), ("second", is_type("fail"))]
+
+    def ids(**kw):
+        m = match_sequence(ev, steps, 1000, keys=keys, **kw)
+        return sorted((r.first.event_id, r.second.event_id) for r in m.collect())
+
+    coarse = ids(max_bucket_rows=None)
+    assert coarse and ids(max_bucket_rows=5) == coarse
+    assert ids(max_bucket_rows=5, fine_bucket_ms=1000) == coarse
