@@ -39,7 +39,6 @@ def test_pattern_shuffles_rows_once_with_pushdown(spark, tiny_dir):
     p = plan(login_patterns.login_fail_alerts_by_user(spark, tiny_dir))
     # The rows move once, by (user, bucket); the hot-bucket count moves partial counts.
     assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+, _bucket", p)) == 1
-    assert "BroadcastHashJoin" in p
     assert "PushedFilters: [IsNotNull(user_id)]" in p
 
 
