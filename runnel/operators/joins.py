@@ -30,7 +30,8 @@ ALLOWED_STRATEGIES = {
 
 _HINTS = {"broadcast": "broadcast", "hash": "shuffle_hash"}
 
-DEFAULT_BROADCAST_ROWS = 5_000_000
+# Narrow lookup rows: about 50-100 MB at this bound.
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def strategy_allowed(how: str, strategy: str) -> bool:

@@ -33,7 +33,11 @@ from runnel.session import checkpoint_root
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
-    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Slices: as asked, else at least one per input partition, so slice size
+    stays bounded as the input grows."""
+    if partitions:
+        return partitions
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), slices_for(df))
 
 
 def slices_for(df: DataFrame) -> int:
