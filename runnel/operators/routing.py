@@ -19,5 +19,5 @@ def split_by_flag(df: DataFrame, flag: str, good_cols: list, bad_cols: list,
     flagged = df.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     flagged.write.partitionBy(flag).parquet(routed)
     both = spark.read.schema(flagged.schema).parquet(routed)
-    both.where(~F.col(flag)).select(*bad_cols).write.mode("overwrite").parquet(quarantine_path)
+    both.where(~F.col(flag)).select(*bad_cols).write.parquet(quarantine_path)
     return both.where(F.col(flag)).select(*good_cols)

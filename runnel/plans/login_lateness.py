@@ -77,7 +77,7 @@ def login_window_lateness_final(spark: SparkSession, data_dir: str,
     dropped_path = dropped_path or scratch_path(spark, "login-dropped")
     (fate.where(~F.col("accepted"))
      .select("event_id", "user_id", "event_ms", "window_end", "watermark_ms")
-     .write.mode("overwrite").parquet(dropped_path))
+     .write.parquet(dropped_path))
     return (fate.where("accepted").groupBy("user_id", "window_end")
             .agg(F.sum(zero_if_null("cnt")).cast("long").alias("total"),
                  F.count(F.lit(1)).alias("rows"),

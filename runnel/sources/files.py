@@ -84,7 +84,7 @@ def read_people_csv(spark: SparkSession, folder: str, recursive: bool = True,
         (checked.where(~valid)
          .select("file", F.coalesce("_corrupt_record",
                                     F.concat_ws(",", "name", "age")).alias("line"))
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.parquet(quarantine_path))
     return checked.where(valid).select(F.coalesce("name", F.lit("")).alias("name"),
                                        F.col("age_int").alias("age"))
 
