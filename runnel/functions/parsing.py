@@ -14,6 +14,7 @@ ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?(Z|[+-]\d{
 ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]XXX"
 # Text rendering of an event time, in UTC.
 DISPLAY_TIME_FORMAT = "MM/dd/yyyy HH:mm:ss.SSS"
+EPOCH_WALL = "1970-01-01 00:00:00"
 INT_PATTERN = r"^-?\d+\z"
 INTEGER_JSON_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -31,8 +32,12 @@ def iso_to_ms(text: Column | str) -> Column:
 
 
 def ms_to_text(ms: Column | str) -> Column:
-    """Epoch milliseconds as ``MM/dd/yyyy HH:mm:ss.SSS`` (session zone, UTC here)."""
-    return F.date_format(F.timestamp_millis(_col(ms)), DISPLAY_TIME_FORMAT)
+    """Epoch milliseconds as ``MM/dd/yyyy HH:mm:ss.SSS`` in UTC, whatever the
+    session time zone: the instant is laid out as a zone-less timestamp
+    counted from 1970-01-01 00:00 before it is rendered."""
+    seconds = (_col(ms) / F.lit(1000)).cast("decimal(20,3)")
+    wall = F.lit(EPOCH_WALL).cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.date_format(wall, DISPLAY_TIME_FORMAT)
 
 
 def strict_int(text: Column | str) -> Column:
