@@ -33,17 +33,19 @@ from runnel.session import checkpoint_root
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
-    """Slices: as asked, else at least one per input partition, so slice size
-    stays bounded as the input grows."""
+    """Slices: as asked, else one per input split (the file source cuts input
+    into splits of bounded bytes, so slice size stays bounded as the input
+    grows) and at least one per core."""
     if partitions:
         return partitions
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), slices_for(df))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(df.rdd.getNumPartitions(), cores)
 
 
 def slices_for(df: DataFrame) -> int:
-    """A slice count that follows the input's size: one per input partition
-    (the file source already cuts input into partitions of bounded bytes)."""
-    return max(1, df.rdd.getNumPartitions())
+    """Slices for one micro-batch: one per core. A micro-batch is bounded by
+    its trigger's limits, unlike a whole table."""
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 SLICE = "_slice"

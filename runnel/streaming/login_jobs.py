@@ -119,6 +119,4 @@ def window_lateness_native(stream: DataFrame, output: str, checkpoint: str,
     def land(batch: DataFrame, batch_id: int) -> None:
         state.write_output(batch.withColumn("batch_id", F.lit(batch_id)), output, batch_id)
 
-    return (totals.writeStream.outputMode("update").foreachBatch(land)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
+    return start_batches(totals, land, checkpoint, trigger, output_mode="update")
