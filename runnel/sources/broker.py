@@ -43,7 +43,14 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str | None
         "subscribePattern", pattern)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return decode_kafka(reader.load())
+    try:
+        raw = reader.load()
+    except Exception as err:
+        if "kafka" in str(err).lower():
+            raise RuntimeError("Spark's Kafka connector (spark-sql-kafka) is not on the "
+                               "classpath; add it to read from a broker") from err
+        raise
+    return decode_kafka(raw)
 
 
 def decode_kafka(raw: DataFrame) -> DataFrame:
