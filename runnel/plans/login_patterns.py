@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.events import is_type
+from runnel.operators.joins import broadcast_if_small
 from runnel.operators.patterns import match_sequence
 from runnel.tables import read_table
 
@@ -99,13 +100,14 @@ def login_fail_alerts_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-account failure warnings with the account's name, tier and country;
     warnings about unknown accounts are kept with empty account fields.
 
-    No join strategy is forced: the warnings are few, and adaptive execution
-    broadcasts whichever side turns out small at run time.
+    The account table is a lookup table: it is broadcast when its row count is
+    within the bound (a left join can only build on its right side), so the
+    warnings are never shuffled to meet it.
     """
     alerts = fail_alerts_by_user(read_table(spark, data_dir, "login_events"))
     accounts = read_table(spark, data_dir, "user_accounts").select(
         "user_id", "display_name", "tier", "country")
-    return (alerts.join(accounts, "user_id", "left")
+    return (alerts.join(broadcast_if_small(accounts), "user_id", "left")
             .select("second_event_id", "user_id", "ip",
                     F.col("second_ms"), "display_name", "tier", "country"))
 
