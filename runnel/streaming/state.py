@@ -93,7 +93,7 @@ def last_committed_batch(spark: SparkSession, root: str) -> int | None:
         df = spark.read.schema(MAX_SCHEMA).parquet(f"{path}/batch=*/max")
     except AnalysisException:
         return None
-    ids = (df.select(F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1)
+    ids = (df.select(F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1)
                      .cast("long").alias("b"))
            .where(F.col("b") < FINAL_BATCH).agg(F.max("b")).first()[0])
     return ids
