@@ -151,3 +151,18 @@ def test_feedback_loop_and_round_limit(spark, scratch):
                                      os.path.join(scratch, "limited"), max_rounds=3)
     with pytest.raises(feedback.FeedbackLimitExceeded):
         process(spark.createDataFrame([(1, 5)], schema), 0)
+
+
+def test_native_lateness_admits_what_spark_watermark_allows(spark, scratch):
+    """Spark's single watermark (delay plus lateness, moved between
+    micro-batches) lets the 2100 ms record into the first window, which the
+    per-record form drops: the two forms differ exactly there."""
+    rows = login_rows(LATENESS_ROWS)
+    out = os.path.join(scratch, "out")
+    run_in_batches(spark, scratch, rows, LOGIN_SCHEMA, 6,
+                   lambda s: login_jobs.window_lateness_native(
+                       s, out, os.path.join(scratch, "ckpt"), trigger=UNTIL_CAUGHT_UP),
+                   stops=())
+    got = {(r.window_end - EPOCH_2024, r.total) for r in spark.read.parquet(out).collect()}
+    assert {(3000, 1), (3000, 5), (3000, 21)} <= got
+    assert all(end in (3000, 6000) for end, _ in got)
