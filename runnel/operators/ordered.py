@@ -25,6 +25,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,18 +52,29 @@ def slices_for(df: DataFrame) -> int:
 SLICE = "_slice"
 
 
-def order_slices(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+def order_slices(df: DataFrame, order: Sequence[str], partitions: int | None = None,
+                 held: list | None = None) -> DataFrame:
     """Range-partition on ``order`` and sort each partition: slice ``i``
     holds an earlier part of the order than slice ``i + 1``. Each row keeps
     its slice number in ``_slice`` (a task's partition id is not enough once
-    the rows are unioned with others). The result is checkpointed, so every
-    later use sees the same slices."""
+    the rows are unioned with others).
+
+    The slices are materialised once so every later use sees the same layout:
+    with a reliable ``checkpoint()`` by default, or, when ``held`` is given
+    (a micro-batch that releases them at its end), persisted and appended to
+    ``held`` for the caller to unpersist.
+    """
     checkpoint_root(df.sparkSession)
     cols = [F.col(c) for c in order]
     sliced = (df.repartitionByRange(_partitions(df, partitions), *cols)
               .sortWithinPartitions(*cols)
               .withColumn(SLICE, F.spark_partition_id()))
-    return sliced.checkpoint(eager=True)
+    if held is None:
+        return sliced.checkpoint(eager=True)
+    sliced = sliced.persist(StorageLevel.MEMORY_AND_DISK)
+    sliced.count()
+    held.append(sliced)
+    return sliced
 
 
 def _prior_max_scan(value_col: str, id_col: str | None):
@@ -97,7 +109,7 @@ def _prior_max_scan(value_col: str, id_col: str | None):
 
 def with_prior_max(df: DataFrame, order: Sequence[str], value_col: str, out_col: str,
                    partitions: int | None = None, id_col: str | None = None,
-                   initial: int | Column | None = None) -> DataFrame:
+                   initial: int | Column | None = None, held: list | None = None) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over all rows strictly
     earlier in ``order`` (and ``initial``, if given), null when there is none.
 
@@ -105,7 +117,7 @@ def with_prior_max(df: DataFrame, order: Sequence[str], value_col: str, out_col:
     ``order`` must then end with the id, so that identical copies sit side by
     side. ``value_col`` must not be null.
     """
-    slices = order_slices(df, order, partitions)
+    slices = order_slices(df, order, partitions, held)
     carry = (slices.groupBy(SLICE).agg(F.max(value_col).alias("_pmax"))
              .select(SLICE, F.max("_pmax").over(
                  Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1))
@@ -122,8 +134,10 @@ def with_prior_max(df: DataFrame, order: Sequence[str], value_col: str, out_col:
 def with_watermark_ms(df: DataFrame, order: Sequence[str], time_col: str, delay_ms: int,
                       out_col: str = "watermark_ms", partitions: int | None = None,
                       id_col: str | None = None,
-                      initial_max: int | Column | None = None) -> DataFrame:
+                      initial_max: int | Column | None = None,
+                      held: list | None = None) -> DataFrame:
     """Per-row bounded-out-of-orderness watermark: the greatest event time of
     all earlier arrivals minus ``delay_ms``; null for the first arrival."""
-    out = with_prior_max(df, order, time_col, "_prior_max", partitions, id_col, initial_max)
+    out = with_prior_max(df, order, time_col, "_prior_max", partitions, id_col, initial_max,
+                         held)
     return out.withColumn(out_col, F.col("_prior_max") - F.lit(delay_ms)).drop("_prior_max")

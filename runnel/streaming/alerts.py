@@ -70,10 +70,13 @@ def fail_alerts(state_root: str, output_root: str, keyed: bool = True,
         spark = batch.sparkSession
         before = st.previous_max(spark, state_root, batch_id)
         rows = batch.select(*RECORD, "arrival_ts")
+        held: list = []
         marked = with_watermark_ms(rows, ARRIVAL, "event_ms", delay_ms, out_col="W",
                                    partitions=slices_for(batch), id_col="event_id",
-                                   initial_max=before).persist()
+                                   initial_max=before, held=held).persist()
         after = st.batch_max(marked, "event_ms", before)
+        for df in held:
+            df.unpersist()
         fresh = marked.where(F.col("W").isNull() | (F.col("event_ms") > F.col("W")))
         if keyed:
             fresh = fresh.where(F.col("user_id").isNotNull())

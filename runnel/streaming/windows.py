@@ -39,12 +39,13 @@ def _value(spec: WindowSpec) -> Column:
     return F.coalesce(F.col(spec.value_col), F.lit(0)).cast("long")
 
 
-def mark_batch(batch: DataFrame, spec: WindowSpec, prior_max: int | None) -> DataFrame:
+def mark_batch(batch: DataFrame, spec: WindowSpec, prior_max: int | None,
+               held: list | None = None) -> DataFrame:
     """Records with a key, each with its watermark ``W`` and ``window_end``."""
     rows = batch.where(F.col(spec.key).isNotNull())
     marked = with_watermark_ms(rows, list(spec.order), spec.time_col, spec.delay_ms,
                                out_col="W", partitions=slices_for(batch), id_col=spec.id_col,
-                               initial_max=prior_max)
+                               initial_max=prior_max, held=held)
     return marked.withColumn("window_end", window_end_ms(spec.time_col, spec.size_ms))
 
 
@@ -75,8 +76,11 @@ def _advance(batch: DataFrame, spec: WindowSpec, root: str, batch_id: int
     the caller releases them), the greatest time before it and after it."""
     spark = batch.sparkSession
     before = st.previous_max(spark, root, batch_id)
-    marked = mark_batch(batch, spec, before).persist()
+    held: list = []
+    marked = mark_batch(batch, spec, before, held).persist()
     after = st.batch_max(marked, spec.time_col, before)
+    for df in held:
+        df.unpersist()
     return marked, before, after
 
 
