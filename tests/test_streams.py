@@ -166,3 +166,21 @@ def test_native_lateness_admits_what_spark_watermark_allows(spark, scratch):
     got = {(r.window_end - EPOCH_2024, r.total) for r in spark.read.parquet(out).collect()}
     assert {(3000, 1), (3000, 5), (3000, 21)} <= got
     assert all(end in (3000, 6000) for end, _ in got)
+
+
+def test_micro_batches_release_what_they_cache(spark, scratch):
+    """A window micro-batch persists its slices and marked rows and releases
+    both before it ends, so a long stream holds no cached data between batches."""
+    from runnel.streaming import windows
+
+    def cached():
+        return spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    rows = random_logins(5, n=40)
+    df = spark.createDataFrame(rows, LOGIN_SCHEMA)
+    process = windows.closed_window_totals(login_jobs.WINDOW, os.path.join(scratch, "state"),
+                                           os.path.join(scratch, "out"))
+    before = cached()
+    process(df.where("event_id <= 20"), 0)
+    process(df.where("event_id > 20"), 1)
+    assert cached() == before
