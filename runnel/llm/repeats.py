@@ -195,10 +195,13 @@ def text_parts(docs: DataFrame, parts: int) -> DataFrame:
     """The runs of every text around its shared anchors, by part."""
     def find(batches):
         for batch in batches:
+            batch = batch.filter(batch.column(3).is_valid())
+            if not batch.num_rows:
+                continue
             keys = np.column_stack([np.asarray(c) for c in batch.columns[:2]])
             shared = [np.array(x, dtype=np.int32).view(np.uint32) for x in batch.column(3).to_pylist()]
             known = np.unique(np.concatenate([np.uint64(i) << np.uint64(32) | s.astype(np.uint64)
-                                              for i, s in enumerate(shared)])) if shared else []
+                                              for i, s in enumerate(shared)]))
             for runs in runs_of(utf8(batch.column(2))):
                 own = runs.owner.astype(np.uint64) << np.uint64(32) | runs.anchor >> np.uint64(32)
                 place = np.minimum(np.searchsorted(known, own), len(known) - 1)
@@ -209,7 +212,8 @@ def text_parts(docs: DataFrame, parts: int) -> DataFrame:
                 rows = np.split(chosen[order], first[1:])
                 columns = [(keys[runs.owner[r]].tobytes(), np.arange(len(r), dtype=np.uint32).tobytes(),
                             runs.anchor[r].tobytes(), runs.start[r].astype(np.int64).tobytes(),
-                            runs.count[r].astype(np.uint8).tobytes(), runs.texts(r)) for r in rows]
+                            runs.count[r].astype(np.uint8).tobytes(),
+                            pa.compress(runs.texts(r), codec="zstd", asbytes=True)) for r in rows]
                 if columns and len(numbers):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(numbers), *map(pa.array, zip(*columns))],
@@ -223,8 +227,11 @@ def repeated_strings(table: pa.Table) -> pa.Table:
     """(id, digest, start, count): ``count`` neighbouring strings from ``start``
     that each also begin in a document with a smaller id."""
     keys, owner = owners(table)
-    anchor, start, count, text = unpack(
-        table, {"anchor": np.uint64, "start": np.int64, "count": np.uint8, "text": np.uint8})
+    anchor, start, count = unpack(table, {"anchor": np.uint64, "start": np.int64, "count": np.uint8})
+    text = np.frombuffer(b"".join(
+        pa.decompress(packed, sum(counts) + (LENGTH - 1) * len(counts), codec="zstd", asbytes=True)
+        for packed, counts in zip(table.column("text").to_pylist(), table.column("count").to_pylist())),
+        dtype=np.uint8)
     keys, count = keys[owner], count.astype(np.int64)
     size = count + LENGTH - 1
     begin = np.cumsum(size) - size
@@ -300,7 +307,9 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     shared = (anchor_parts(keyed, size // ANCHOR_PART_BYTES + 8).groupBy("part")
               .applyInArrow(shared_anchors, "id long, digest long, anchor int")
               .groupBy("id", "digest").agg(F.collect_list("anchor").alias("shared")))
-    found = (text_parts(rows.join(shared, ["id", "digest"]), size // TEXT_PART_BYTES + 8)
+    # A left join here and below reads the texts in the same way, so Spark
+    # shuffles them once for both.
+    found = (text_parts(rows.join(shared, ["id", "digest"], "left"), size // TEXT_PART_BYTES + 8)
              .groupBy("part")
              .applyInArrow(repeated_strings, "id long, digest long, start long, count long")
              .groupBy("id", "digest").agg(F.collect_list(F.struct("start", "count")).alias("repeats")))
