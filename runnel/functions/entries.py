@@ -6,6 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def plain_decimal(value: Column) -> Column:
+    """The shortest decimal that reads back as ``value``, without an exponent.
+
+    Spark writes doubles from 10^7 up and under 10^-3 as digits and a power of
+    ten; the decimal point is moved by that power here."""
+    text = value.cast("string")
+    sign = F.regexp_extract(text, r"^(-?)", 1)
+    whole, part = F.regexp_extract(text, r"^-?(\d)\.", 1), F.regexp_extract(text, r"\.(\d+)E", 1)
+    part = F.when(part == "0", F.lit("")).otherwise(part)
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).cast("int")
+    digits = F.concat(whole, part)
+    padded = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."),
+                     F.when(F.length(digits) > power + 1, F.substring(digits, power + 2, F.length(digits)))
+                     .otherwise("0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(F.contains(text, F.lit("E")),
+                  F.concat(sign, F.when(power > 0, large).otherwise(small))).otherwise(text)
+
+
 def rank_entries(entries: Column | str, sep: str = ",") -> Column:
     """``array<struct<key, value>>`` to ``"key1value1,key2value2"``.
 
@@ -24,5 +44,5 @@ def rank_entries(entries: Column | str, sep: str = ",") -> Column:
         F.when(a["v"] > b["v"], -1).when(a["v"] < b["v"], 1)
         .when(a["i"] < b["i"], -1).when(a["i"] > b["i"], 1).otherwise(0)))
     rendered = F.transform(ordered, lambda e: F.concat(
-        F.coalesce(e["k"], F.lit("null")), e["v"].cast("string")))
+        F.coalesce(e["k"], F.lit("null")), plain_decimal(e["v"])))
     return F.array_join(F.array_distinct(rendered), sep)

@@ -18,8 +18,8 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def normalized_type(c: ColumnOrName = "event_type") -> Column:
-    """Event type with surrounding spaces removed and lower-cased; null stays null."""
-    return F.lower(F.trim(_col(c)))
+    """Event type with surrounding white space removed and lower-cased; null stays null."""
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+\z", ""))
 
 
 def is_type(name: str, c: ColumnOrName = "event_type") -> Column:

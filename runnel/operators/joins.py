@@ -5,10 +5,9 @@ join. Outer joins only allow strategies that build on the side whose unmatched
 rows are not kept (``hinted_join`` refuses the others instead of letting Spark
 silently plan something else).
 
-Broadcasting needs a size bound: ``broadcast_if_small`` counts the rows of
-the side to copy and only broadcasts it under the bound; above it the join is
-left to the optimizer (and adaptive execution, which splits skewed partitions
-of shuffled joins).
+Broadcasting needs a size bound: ``broadcast_lookup`` counts the side to copy and
+refuses one over the bound. Joins without a stated method are plain joins, which
+the optimizer plans by size and adaptive execution splits where a key is frequent.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ ALLOWED_STRATEGIES = {
 
 _HINTS = {"broadcast": "broadcast", "hash": "shuffle_hash"}
 
-# Narrow lookup rows: about 50-100 MB at this bound.
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Narrow lookup rows: well under a gigabyte at this bound.
+MAX_BROADCAST_ROWS = 5_000_000
 
 
 def strategy_allowed(how: str, strategy: str) -> bool:
@@ -59,13 +58,10 @@ def hinted_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column,
     return left.join(right.hint(hint), on, how)
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is within ``max_rows``,
-    else unchanged, so the optimizer shuffles it instead."""
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
+def broadcast_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast. A side over ``max_rows`` rows does not fit
+    every task; that is an error, not another join method."""
+    rows = df.count()
+    if rows > max_rows:
+        raise ValueError(f"{rows} rows are too many to broadcast; at most {max_rows} are allowed")
+    return F.broadcast(df)

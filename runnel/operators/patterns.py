@@ -15,13 +15,8 @@ row, and is kept only there. The sequence is a window partitioned by
 ``(keys, bucket)``, so one shuffle spreads both a hot key and the unkeyed form
 across many tasks; the lags and filters stay in generated JVM code.
 
-Buckets are ``bucket_ms`` wide, except that a ``(keys, bucket)`` holding more
-than ``max_bucket_rows`` rows is cut into fine buckets of ``fine_bucket_ms``
-(by default five times ``within_ms``).
-Those hot buckets are found by a partial count before the shuffle; there are
-at most ``rows / max_bucket_rows`` of them, a proven bound on the table that
-is broadcast to tag them. A row is copied at most once (every bucket is at
-least ``within_ms`` wide), about ``within_ms / width`` of the rows.
+Buckets are ``bucket_ms`` wide for every key and size of table. A row is copied at
+most once, about ``within_ms / bucket_ms`` of the rows.
 """
 
 from __future__ import annotations
@@ -39,17 +34,14 @@ def match_sequence(df: DataFrame,
                    time_col: str = "event_ms",
                    id_col: str = "event_id",
                    fields: Sequence[str] | None = None,
-                   bucket_ms: int = 60_000,
-                   drop_repeated_ids: bool = True,
-                   max_bucket_rows: int | None = 2_000_000,
-                   fine_bucket_ms: int | None = None) -> DataFrame:
+                   bucket_ms: int = 10_000,
+                   drop_repeated_ids: bool = True) -> DataFrame:
     """Find every match of ``steps``; one output row per match.
 
     The result has the key columns and one struct column per step name,
     holding ``fields`` (by default every input column) of the row that
     satisfied it. When ``drop_repeated_ids`` is set, rows repeating an id are
-    taken once; such rows must be identical copies. ``max_bucket_rows=None``
-    skips the hot-bucket count (for inputs known to be small).
+    taken once; such rows must be identical copies.
     """
     if len(steps) < 2:
         raise ValueError("a sequence needs at least two steps")
@@ -65,34 +57,14 @@ def match_sequence(df: DataFrame,
 
     flags = [f"_step{i}" for i in range(n)]
     t = F.col(time_col)
-    fine = max(within_ms, fine_bucket_ms or min(bucket_ms, 5 * within_ms))
-    per_coarse = max(1, bucket_ms // fine)
-    coarse_ms = per_coarse * fine
     staged = df.select(*[F.col(k) for k in keys],
                        *[F.col(c) for c in fields if c not in keys],
                        *[F.coalesce(cond, F.lit(False)).alias(flag)
                          for (_, cond), flag in zip(steps, flags)])
-    reach = t + F.lit(within_ms - 1)
-    staged = (staged.withColumn("_coarse", F.floor(t / F.lit(coarse_ms)))
-              .withColumn("_coarse_next", F.floor(reach / F.lit(coarse_ms))))
-    if max_bucket_rows is not None:
-        hot = (staged.groupBy(*keys, "_coarse").count()
-               .where(F.col("count") > max_bucket_rows).select(*keys, "_coarse"))
-        hot = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-        staged = (staged.join(hot, [*keys, "_coarse"], "left")
-                  .join(hot.withColumnRenamed("_coarse", "_coarse_next")
-                        .withColumnRenamed("_hot", "_hot_next"),
-                        [*keys, "_coarse_next"], "left"))
-        hot_here, hot_next = F.col("_hot").isNotNull(), F.col("_hot_next").isNotNull()
-    else:
-        hot_here = hot_next = F.lit(False)
-    # Buckets are numbered on the fine grid; a cold coarse bucket is one number.
-    home = F.when(hot_here, F.floor(t / F.lit(fine))).otherwise(F.col("_coarse") * per_coarse)
-    ahead = F.when(hot_next, F.floor(reach / F.lit(fine))).otherwise(
-        F.col("_coarse_next") * per_coarse)
+    home = F.floor(t / F.lit(bucket_ms))
+    ahead = F.floor((t + F.lit(within_ms - 1)) / F.lit(bucket_ms))
     staged = (staged.withColumn("_home", home)
-              .withColumn("_bucket", F.explode(F.array_distinct(F.array(home, ahead))))
-              .drop("_coarse", "_coarse_next", "_hot", "_hot_next"))
+              .withColumn("_bucket", F.explode(F.array_distinct(F.array(home, ahead)))))
 
     w = Window.partitionBy(*keys, "_bucket").orderBy(t, F.col(id_col))
     if drop_repeated_ids:

@@ -37,23 +37,36 @@ class Accumulator:
     result: Callable[[Any], dict]
 
 
+HELD_GROUPS = 100_000
+
+
 def mergeable_aggregate(df: DataFrame, keys: Sequence[str], values: Sequence[str],
                         agg: Accumulator, result_schema: str) -> DataFrame:
     """One row per key: the keys and the fields of ``result_schema``.
 
-    Keys must not be null (group them under a stand-in value first)."""
+    Null keys form a group like any other. A task passes on its partial results
+    whenever it holds ``HELD_GROUPS`` of them, so its memory stays bounded."""
     keys, values = list(keys), list(values)
 
+    def packed(accs: dict[tuple, Any]) -> pd.DataFrame:
+        return pd.DataFrame({**{c: [k[i] for k in accs] for i, c in enumerate(keys)},
+                             "_acc": [pickle.dumps(a) for a in accs.values()]})
+
+    def known(k: Any) -> tuple:
+        return tuple(None if pd.isna(v) else v for v in (k if isinstance(k, tuple) else (k,)))
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         accs: dict[tuple, Any] = {}
         for batch in batches:
-            for k, rows in batch.groupby(keys, sort=False):
-                k = k if isinstance(k, tuple) else (k,)
+            for k, rows in batch.groupby(keys, sort=False, dropna=False):
+                k = known(k)
                 acc = accs.get(k)
                 accs[k] = agg.add(agg.create() if acc is None else acc, rows[values])
+            if len(accs) >= HELD_GROUPS:
+                yield packed(accs)
+                accs = {}
         if accs:
-            yield pd.DataFrame({**{c: [k[i] for k in accs] for i, c in enumerate(keys)},
-                                "_acc": [pickle.dumps(a) for a in accs.values()]})
+            yield packed(accs)
 
     key_fields = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                            for f in df.select(*keys).schema.fields)
@@ -63,9 +76,9 @@ def mergeable_aggregate(df: DataFrame, keys: Sequence[str], values: Sequence[str
         accs: dict[tuple, Any] = {}
         for batch in batches:
             for *k, blob in zip(*(batch[c] for c in keys), batch["_acc"]):
-                part = pickle.loads(blob)
-                acc = accs.get(tuple(k))
-                accs[tuple(k)] = part if acc is None else agg.merge(acc, part)
+                part, k = pickle.loads(blob), known(tuple(k))
+                acc = accs.get(k)
+                accs[k] = part if acc is None else agg.merge(acc, part)
         if accs:
             results = [agg.result(a) for a in accs.values()]
             out = {c: [k[i] for k in accs] for i, c in enumerate(keys)}

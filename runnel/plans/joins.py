@@ -2,9 +2,9 @@
 
 ``word_records`` has one very frequent word and ``login_events`` one account
 holding about a tenth of all attempts. The dictionary and account tables are
-lookup tables, so the default here is to broadcast them (after a row-count
-check) and never shuffle the large side by its skewed key. The explicitly
-shuffled strategies rely on adaptive execution to split a hot key's partition.
+lookup tables, which Spark broadcasts while they are small, so that the large
+side is never shuffled by its skewed key. Shuffled joins rely on adaptive
+execution to split a hot key's partition.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.operators.joins import JOIN_TYPES, STRATEGIES, broadcast_if_small, hinted_join
+from runnel.operators.joins import JOIN_TYPES, STRATEGIES, broadcast_lookup, hinted_join
 from runnel.tables import read_table
 
 PAIR_COLUMNS = ["l_word", "l_count", "r_word", "r_count", "r_category"]
@@ -34,7 +34,6 @@ def _on(records: DataFrame, tags: DataFrame):
 def word_tag_join_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matching (record, tag) pair on the exact word; repeats multiply."""
     records, tags = _word_sides(spark, data_dir)
-    tags = broadcast_if_small(tags)
     return records.join(tags, _on(records, tags), "inner").select(*PAIR_COLUMNS)
 
 
@@ -47,9 +46,9 @@ def word_tag_join_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_tag_join_big(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose tag category is exactly ``big``; the filter runs on the
-    dictionary before it is broadcast."""
+    dictionary before the join."""
     records, tags = _word_sides(spark, data_dir)
-    tags = broadcast_if_small(tags.where(F.col("r_category") == "big"))
+    tags = tags.where(F.col("r_category") == "big")
     return (records.join(tags, _on(records, tags), "inner")
             .select(F.col("r_word").alias("word"), F.col("l_count").alias("count")))
 
@@ -57,7 +56,6 @@ def word_tag_join_big(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_tag_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, with its matching tags or null tag columns."""
     records, tags = _word_sides(spark, data_dir)
-    tags = broadcast_if_small(tags)
     return records.join(tags, _on(records, tags), "left").select(*PAIR_COLUMNS)
 
 
@@ -75,26 +73,19 @@ def _unmatched_tags(records: DataFrame, tags: DataFrame) -> DataFrame:
 def word_tag_right_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every matching pair plus each tag no record matches.
 
-    Computed as a broadcast inner join and the unmatched tags, so the frequent
-    word is never shuffled into one task; a dictionary too large to broadcast
-    falls back to Spark's right outer join.
+    Computed as an inner join, in which the frequent word is broadcast to or
+    split, and the unmatched tags; a right outer join could do neither.
     """
     records, tags = _word_sides(spark, data_dir)
-    small = broadcast_if_small(tags)
-    if small is tags:
-        return records.join(tags, _on(records, tags), "right").select(*PAIR_COLUMNS)
-    matched = records.join(small, _on(records, small), "inner").select(*PAIR_COLUMNS)
+    matched = records.join(tags, _on(records, tags), "inner").select(*PAIR_COLUMNS)
     return matched.unionByName(_unmatched_tags(records, tags))
 
 
 def word_tag_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its tags (or nulls) plus each tag no record matches,
-    as a broadcast left join and the unmatched tags."""
+    as a left join and the unmatched tags."""
     records, tags = _word_sides(spark, data_dir)
-    small = broadcast_if_small(tags)
-    if small is tags:
-        return records.join(tags, _on(records, tags), "full").select(*PAIR_COLUMNS)
-    left = records.join(small, _on(records, small), "left").select(*PAIR_COLUMNS)
+    left = records.join(tags, _on(records, tags), "left").select(*PAIR_COLUMNS)
     return left.unionByName(_unmatched_tags(records, tags))
 
 
@@ -114,14 +105,14 @@ def login_account_join_tiny(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logins with their account, the account table declared small: it is
     copied to every task and the logins are never shuffled."""
     logins, accounts = _login_sides(spark, data_dir)
-    return logins.join(broadcast_if_small(accounts), "user_id").select(*LOGIN_ACCOUNT_COLUMNS)
+    return logins.join(broadcast_lookup(accounts), "user_id").select(*LOGIN_ACCOUNT_COLUMNS)
 
 
 def login_account_join_huge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts joined with logins, the login side declared huge, so the
     account side (on the left) is the one broadcast."""
     logins, accounts = _login_sides(spark, data_dir)
-    return broadcast_if_small(accounts).join(logins, "user_id").select(*LOGIN_ACCOUNT_COLUMNS)
+    return broadcast_lookup(accounts).join(logins, "user_id").select(*LOGIN_ACCOUNT_COLUMNS)
 
 
 def login_account_join_shuffle_hash(spark: SparkSession, data_dir: str) -> DataFrame:

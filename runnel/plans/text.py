@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.functions.text import word_tokens
-from runnel.operators.joins import broadcast_if_small
 from runnel.tables import read_table
 
 LOG_PREFIX = "logs/"
@@ -38,7 +37,7 @@ def word_tag_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = (read_table(spark, data_dir, "word_tags")
             .select(F.upper(F.trim("word")).alias("token"),
                     F.lower("category").alias("category")))
-    return (counts.join(broadcast_if_small(tags), "token")
+    return (counts.join(tags, "token")
             .groupBy("category")
             .agg(F.sum("n").cast("long").alias("occurrences"),
                  F.count_distinct("token").alias("words")))

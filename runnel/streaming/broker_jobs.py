@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from runnel.sources.broker import MESSAGE_COLUMNS, MESSAGE_ID, topic_matches
-from runnel.streaming.runner import drop_redelivered, start_parquet_sink
+from runnel.streaming import state
+from runnel.streaming.runner import start_batches
+
+PARTITION = ["topic", "kafka_partition"]
+LANDED = "topic string, kafka_partition int, landed long"
 
 
 def subscribed(messages: DataFrame, topic: str | None = None,
@@ -21,12 +26,25 @@ def ingest_messages(messages: DataFrame, output: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
     """Append each message of the subscription once to a Parquet table.
 
-    Offsets are tracked in ``checkpoint`` (committed with every micro-batch,
-    every five seconds by default), so a restart resumes where the last run
-    stopped. A message delivered twice (same topic, partition and offset)
-    is written once; copies carry the same append time, so the
-    de-duplication state is bounded by a watermark on it.
+    Source offsets are tracked in ``checkpoint`` (committed with every
+    micro-batch, every five seconds by default), so a restart resumes where the
+    last run stopped. Offsets rise within a partition, so the greatest landed
+    offset of each tells which messages were delivered before. Nothing depends
+    on message times: a new topic or a lagging partition lands whole.
     """
-    chosen = subscribed(messages, topic, pattern)
-    distinct = drop_redelivered(chosen, MESSAGE_ID, "msg_ts")
-    return start_parquet_sink(distinct.select(*MESSAGE_COLUMNS), output, checkpoint, trigger)
+    schema = StructType.fromDDL(LANDED)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = state.previous_state(spark, f"{checkpoint}/landed", "offsets", batch_id, schema)
+        new = (batch.join(F.broadcast(before), PARTITION, "left")
+               .where(F.col("landed").isNull() | (F.col("kafka_offset") > F.col("landed")))
+               .select(*MESSAGE_COLUMNS).dropDuplicates(MESSAGE_ID))
+        state.write_output(new, output, batch_id)
+        written = spark.read.parquet(state.batch_dir(output, batch_id)).select(
+            *PARTITION, F.col("kafka_offset").alias("landed"))
+        state.write_state(written.union(before.select(*PARTITION, "landed")).groupBy(*PARTITION)
+                          .agg(F.max("landed").alias("landed")), f"{checkpoint}/landed", "offsets",
+                          batch_id)
+
+    return start_batches(subscribed(messages, topic, pattern), land, checkpoint, trigger)

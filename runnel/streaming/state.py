@@ -39,10 +39,11 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def previous_state(spark: SparkSession, root: str, name: str, batch_id: int,
                    schema: T.StructType) -> DataFrame:
-    """State table ``name`` as left by micro-batch ``batch_id - 1`` (empty before the first)."""
+    """State table ``name`` as left by micro-batch ``batch_id - 1`` (empty before
+    the first). Missing state raises: going on without it would lose what is open."""
     if batch_id == 0:
         return spark.createDataFrame([], schema)
-    return _read_or_empty(spark, f"{batch_dir(root, batch_id - 1)}/{name}", schema)
+    return spark.read.schema(schema).parquet(f"{batch_dir(root, batch_id - 1)}/{name}")
 
 
 def latest_state(spark: SparkSession, root: str, name: str, schema: T.StructType,

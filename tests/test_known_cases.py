@@ -131,35 +131,47 @@ def test_loops(spark, scratch):
             .orderBy("value_id").collect()] == [2, 3]
 
 
-WORDS_B = [("hello", 1, 1), ("dxy", 2, 1), ("wuheyi", 100, 1), ("hello", 2, 2), ("dxy", 2, 1)]
+WORDS_B = [("kiln", 4, 2), ("quay", None, 2), ("quay", 7, 5), ("kiln", 4, 2), ("kiln", 12, 3), ("Fen", 9, 6)]
 
 
 def test_word_groupings(spark, scratch):
     recs = spark.createDataFrame(
-        [(w, c, b, None) for w, c, b in WORDS_B] + [("hello ", None, None, [])],
+        [(w, c, b, None) for w, c, b in WORDS_B] + [("quay ", None, None, [])],
         "word string, count int, bucket int, entries array<struct<key:string,value:double>>")
     d = table_dir(spark, scratch, word_records=recs)
     assert same_rows(words.word_count_sums(spark, d).collect(),
-                     [("hello", 3), ("dxy", 4), ("wuheyi", 100), ("hello ", None)])
+                     [("kiln", 20), ("quay", 7), ("Fen", 9), ("quay ", None)])
     assert same_rows(words.word_small_totals_renamed(spark, d).collect(),
-                     [("new_hello", 3), ("new_dxy", 4)])
+                     [("new_kiln", 8), ("new_quay", 7), ("new_Fen", 9)])
     assert same_rows(words.word_records_drop_adjacent(spark, d).collect(),
-                     [("hello", 1), ("hello", 2), ("dxy", 2), ("wuheyi", 100), ("hello ", None)])
+                     [("kiln", 4), ("kiln", 12), ("quay", None), ("quay", 7), ("Fen", 9), ("quay ", None)])
     assert words.word_first_per_key(spark, d).count() == 4
-    assert words.word_pair_distinct(spark, d).count() == 5
-    assert words.word_records_distinct(spark, d).count() == 5
-    assert same_rows(words.bucket_sum_min_row(spark, d).collect(), [("dxy", 1, 4)]) or \
-        same_rows(words.bucket_sum_min_row(spark, d).collect(), [("hello", 1, 1)]) or \
-        same_rows(words.bucket_sum_min_row(spark, d).collect(), [("wuheyi", 1, 100)])
+    assert words.word_pair_distinct(spark, d).count() == 6
+    assert words.word_records_distinct(spark, d).count() == 6
 
 
 def test_min_bucket_row_is_a_real_group(spark, scratch):
     recs = spark.createDataFrame(
-        [("hello", 1, 2), ("dxy", 2, 3), ("wuheyi", 100, 4), ("hello", 2, 2), ("dxy", 2, 6)],
+        [("kiln", 3, 4), ("quay", 8, 6), ("kiln", 5, 4), ("kiln", 1, 9)],
         "word string, count int, bucket int").withColumn(
         "entries", F.lit(None).cast("array<struct<key:string,value:double>>"))
     d = table_dir(spark, scratch, word_records=recs)
-    assert same_rows(words.bucket_sum_min_row(spark, d).collect(), [("hello", 2, 3)])
+    assert same_rows(words.bucket_sum_min_row(spark, d).collect(), [("kiln", 4, 8)])
+
+
+def test_large_and_small_values_have_no_exponent(spark):
+    from runnel.functions.entries import plain_decimal
+    values = [12345678.0, 0.0005, -1e7, 1.5e-7, 123456789.25, 4.0, 0.0, -2.5e20, 12.3]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select(
+        "v", plain_decimal(F.col("v")).alias("t")).collect()
+    assert all("E" not in r.t and float(r.t) == r.v for r in rows)
+    assert [r.t for r in rows][:3] == ["12345678.0", "0.0005", "-10000000.0"]
+
+
+def test_event_types_lose_all_white_space_around(spark):
+    from runnel.functions.events import normalized_type
+    df = spark.createDataFrame([("\tFail\r\n",), (" log out ",), (None,)], "event_type string")
+    assert [r[0] for r in df.select(normalized_type()).collect()] == ["fail", "log out", None]
 
 
 def test_rank_entries(spark):
@@ -202,6 +214,6 @@ def test_hot_buckets_split_finer_with_same_matches(spark, odd_dir, keys):
         m = match_sequence(ev, steps, 1000, keys=keys, **kw)
         return sorted((r.first.event_id, r.second.event_id) for r in m.collect())
 
-    coarse = ids(max_bucket_rows=None)
-    assert coarse and ids(max_bucket_rows=5) == coarse
-    assert ids(max_bucket_rows=5, fine_bucket_ms=1000) == coarse
+    coarse = ids(bucket_ms=600_000)
+    assert coarse and ids() == coarse
+    assert ids(bucket_ms=1000) == coarse

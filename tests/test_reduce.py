@@ -28,8 +28,18 @@ def test_reduce_groups_sees_whole_groups(spark):
 
 
 def test_drop_repeats_in_order_keeps_distinct_pairs(spark):
-    df = spark.createDataFrame([("hello", 1), ("dxy", 2), ("wuheyi", 100), ("hello", 2),
-                                ("dxy", 2), ("dxy", None), ("dxy", None)], "w string, c int")
+    df = spark.createDataFrame([("kiln", 6), ("quay", 3), ("kiln", 6), ("kiln", 2),
+                                ("Fen", None), ("Fen", None), ("quay", None)], "w string, c int")
     out = drop_repeats_in_order(df, ["w"], ["c"])
-    assert same_rows(out.collect(), [("hello", 1), ("hello", 2), ("dxy", 2), ("dxy", None),
-                                     ("wuheyi", 100)])
+    assert same_rows(out.collect(), [("kiln", 2), ("kiln", 6), ("quay", 3), ("quay", None),
+                                     ("Fen", None)])
+
+
+def test_null_keys_are_a_group(spark, monkeypatch):
+    from runnel.operators import reduce as r
+    monkeypatch.setattr(r, "HELD_GROUPS", 2)
+    df = spark.createDataFrame([("x", 1), (None, 2), ("y", 3), (None, 4)], "k string, v long")
+    total = r.Accumulator(create=lambda: 0, add=lambda a, rows: a + int(rows["v"].sum()),
+                          merge=lambda a, b: a + b, result=lambda a: {"total": a})
+    out = r.mergeable_aggregate(df, ["k"], ["v"], total, "total long")
+    assert same_rows(out.collect(), [("x", 1), (None, 6), ("y", 3)])
