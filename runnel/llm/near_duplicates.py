@@ -8,9 +8,9 @@ common sequence of five-word runs within a band around the diagonal, over all
 runs of both, has to reach 0.8.
 
 Texts that agree in a sketch are compared with the first of them only. Those
-too unlike it are grouped again by one more sketch in common, until nothing is
-left to compare, so a frequent passage or a large group of copies never meets
-in one task and never leads to all its pairs.
+too unlike it are grouped again by the next sketch as well, until nothing is
+left to compare. So no row is multiplied, and a frequent passage or a large
+group of copies neither meets in one task nor leads to all its pairs.
 """
 
 from __future__ import annotations
@@ -163,9 +163,9 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
         found = judged.where("similar").select(F.col("doc").alias("a"), F.col("center").alias("b"))
         links = found if links is None else links.union(found)
         failed = near.join(judged.where("not similar"), ["doc", "center"])
-        rows = failed.select("doc", "s", "group", F.posexplode("s").alias("next", "value"), "last").where(
-            "next > last").select("doc", "s", F.col("next").alias("last"),
-                                  F.xxhash64("group", "next", "value").alias("group"))
+        following = (F.col("last") + 1) % SKETCHES
+        rows = failed.select("doc", "s", following.alias("last"), F.xxhash64(
+            "group", F.get("s", following)).alias("group"))
 
     classes = texts.select("digest", "doc", F.col("doc").alias("class_id"), F.lit(0).alias("n_links"))
     if links is not None:
