@@ -43,8 +43,8 @@ def match_sequence(df: DataFrame,
     satisfied it. When ``drop_repeated_ids`` is set, rows repeating an id are
     taken once; such rows must be identical copies.
     """
-    if len(steps) < 2:
-        raise ValueError("a sequence needs at least two steps")
+    if not steps:
+        raise ValueError("a sequence needs at least one step")
     if bucket_ms < within_ms:
         raise ValueError("bucket_ms must be at least within_ms")
     keys = list(keys)

@@ -19,13 +19,13 @@ from runnel.functions.events import window_end_ms, window_start_ms
 ARRIVAL_ORDER = ("arrival_ts", "event_id")
 
 
-def distinct_events(df: DataFrame, id_col: str = "event_id") -> DataFrame:
-    """One row per id, for tables where rows sharing an id are identical copies.
+def distinct_events(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each record once, for tables whose rows with one id are identical copies.
 
-    Filters that keep or drop all copies of an id alike may be applied before
-    this step, where they shrink the shuffle.
+    ``by`` names the columns that a later step groups by. Copies share them, so
+    the rows are shuffled by those columns and both steps need no other shuffle.
     """
-    return df.dropDuplicates([id_col])
+    return (df.repartition(*by) if by else df).distinct()
 
 
 def with_window(df: DataFrame, time_col: str = "event_ms",

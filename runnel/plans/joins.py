@@ -140,11 +140,14 @@ def outer_join_hint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (join type, strategy) request: whether it is allowed and, if so,
     the row count of that join of logins with accounts on ``user_id``.
 
-    The allowed joins are counted in one plan, as a union of aggregates; a
-    refused request raises inside ``hinted_join`` and is reported with a null
-    count.
+    Both sides are first reduced to a count per account, so whatever side a
+    request broadcasts or hashes has one row per account, and a joined row
+    stands for the product of its counts. A refused request raises inside
+    ``hinted_join`` and is reported with a null count.
     """
-    logins, accounts = _login_sides(spark, data_dir)
+    logins, accounts = (side.groupBy("user_id").agg(F.count("*").alias(n))
+                        for side, n in zip(_login_sides(spark, data_dir), ("logins", "accounts")))
+    pairs = F.coalesce("logins", F.lit(1)) * F.coalesce("accounts", F.lit(1))
     parts = []
     for how in JOIN_TYPES:
         for strategy in STRATEGIES:
@@ -155,7 +158,7 @@ def outer_join_hint_check(spark: SparkSession, data_dir: str) -> DataFrame:
                 part = spark.range(1).select(rows.alias("rows"))
                 allowed = False
             else:
-                part = joined.agg(F.count(F.lit(1)).alias("rows"))
+                part = joined.agg(F.coalesce(F.sum(pairs), F.lit(0)).alias("rows"))
                 allowed = True
             parts.append(part.select(F.lit(how).alias("join_type"),
                                      F.lit(strategy).alias("strategy"),

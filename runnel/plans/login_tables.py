@@ -60,7 +60,7 @@ def ip_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     fails = (read_table(spark, data_dir, "login_events")
              .where(F.col("ip").isNotNull() & is_type("fail"))
              .select("event_id", "ip", "event_ms", "cnt"))
-    return (with_window(distinct_events(fails), "event_ms", BURST_WINDOW_MS)
+    return (distinct_events(with_window(fails, "event_ms", BURST_WINDOW_MS), by=["ip", "window_end"])
             .groupBy("ip", "window_end")
             .agg(F.count("*").alias("fails"),
                  F.sum(zero_if_null("cnt")).cast("long").alias("total_cnt"))

@@ -29,7 +29,7 @@ def keyed_attempts(spark: SparkSession, data_dir: str,
         ev = ev.where(F.col("cnt").isNotNull())
     ev = ev.select("event_id", "user_id", "ip", "event_type", "event_ms", "cnt",
                    "arrival_ts")
-    return with_window(distinct_events(ev), "event_ms", WINDOW_MS)
+    return distinct_events(with_window(ev, "event_ms", WINDOW_MS), by=["user_id", "window_end"])
 
 
 def login_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def login_window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-shape reduction: the first arrival's record with ``cnt`` summed."""
     first = first_by(["ip", "event_type", "event_ms"])
     return (keyed_attempts(spark, data_dir)
-            .groupBy("user_id", "window_start")
+            .groupBy("user_id", "window_end")
             .agg(first.alias("f"), F.sum(zero_if_null("cnt")).cast("long").alias("cnt"))
             .select("user_id", "f.ip", "f.event_type", "f.event_ms", "cnt"))
 

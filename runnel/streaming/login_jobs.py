@@ -17,17 +17,43 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from runnel.streaming import alerts, state, windows
-from runnel.streaming.runner import drop_redelivered, start_batches, start_parquet_sink
+from runnel.streaming.runner import start_batches, start_parquet_sink
 
 LOGIN_COLUMNS = ["event_id", "user_id", "ip", "event_type", "event_ms", "cnt", "arrival_ts",
                  "user_agent"]
 WINDOW = windows.WindowSpec(size_ms=3000, delay_ms=1000)
+REDUCED_WINDOW = windows.WindowSpec(size_ms=3000, delay_ms=1000, all_move_watermark=True)
+AVERAGED_WINDOW = windows.WindowSpec(size_ms=3000, delay_ms=1000, all_move_watermark=True,
+                                     skip_null_values=True)
 WINDOW_WITH_LATENESS = windows.WindowSpec(size_ms=3000, delay_ms=1000, lateness_ms=1000)
 
 
-def distinct_arrivals(stream: DataFrame) -> DataFrame:
-    """Redelivered records (same ``event_id``; copies arrive together) dropped."""
-    return drop_redelivered(stream, ["event_id"], "arrival_ts")
+def each_record_once(process, state_root: str):
+    """``process`` without records that an earlier micro-batch had.
+
+    Copies of a record share their arrival time and records come in arrival
+    order, so only the ids of the latest arrival time have to be remembered.
+    A micro-batch that begins before that time breaks the order and is refused.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrivals = batch.select("event_id", "arrival_ts")
+        seen = state.previous_state(spark, state_root, "arrivals", batch_id, arrivals.schema)
+        first, last = arrivals.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
+        before = seen.agg(F.max("arrival_ts")).first()[0]
+        if before is not None and first is not None and first < before:
+            raise ValueError(f"records of {first} arrived after those of {before}")
+        latest = max((t for t in (before, last) if t is not None), default=None)
+        state.write_state(arrivals.union(seen).where(F.col("arrival_ts") == F.lit(latest)).distinct(),
+                          state_root, "arrivals", batch_id)
+        process(batch.join(seen.select("event_id"), "event_id", "left_anti"), batch_id)
+    return run
+
+
+def _start(stream: DataFrame, process, work_dir: str, trigger: dict | None) -> StreamingQuery:
+    records = stream.select(*[c for c in LOGIN_COLUMNS if c != "user_agent"])
+    return start_batches(records, each_record_once(process, f"{work_dir}/state"),
+                         f"{work_dir}/checkpoint", trigger)
 
 
 def replay_to_table(stream: DataFrame, output: str, checkpoint: str,
@@ -40,23 +66,60 @@ def fail_alerts_stream(stream: DataFrame, work_dir: str, keyed: bool = True,
                        trigger: dict | None = None) -> StreamingQuery:
     """Failure warnings (per account, or across all when ``keyed`` is false),
     late attempts dropped; alerts appended under ``<work_dir>/out``."""
-    process = alerts.fail_alerts(f"{work_dir}/state", f"{work_dir}/out", keyed=keyed)
-    return start_batches(distinct_arrivals(stream), process, f"{work_dir}/checkpoint", trigger)
+    process = alerts.final_matches(alerts.fail_pairs(keyed), 1000, f"{work_dir}/state",
+                                   f"{work_dir}/out", keyed)
+    return _start(stream, process, work_dir, trigger)
 
 
 def flush_fail_alerts(spark: SparkSession, work_dir: str, keyed: bool = True) -> None:
-    alerts.flush_fail_alerts(spark, f"{work_dir}/state", f"{work_dir}/out", keyed=keyed)
+    alerts.flush_matches(spark, alerts.fail_pairs(keyed), f"{work_dir}/state", f"{work_dir}/out")
 
 
 def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     return state.read_output(spark, f"{work_dir}/out", alerts.ALERT_SCHEMA)
 
 
+def enriched_alerts_stream(stream: DataFrame, accounts: DataFrame, work_dir: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Per-account failure warnings joined with their account before they are
+    written; those of unknown accounts have empty account fields."""
+    process = alerts.final_matches(alerts.enriched_fail_pairs(accounts), 1000, f"{work_dir}/state",
+                                   f"{work_dir}/out")
+    return _start(stream, process, work_dir, trigger)
+
+
+def flush_enriched_alerts(spark: SparkSession, accounts: DataFrame, work_dir: str) -> None:
+    alerts.flush_matches(spark, alerts.enriched_fail_pairs(accounts), f"{work_dir}/state",
+                         f"{work_dir}/out")
+
+
+def read_enriched_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
+    return state.read_output(spark, f"{work_dir}/out", alerts.ENRICHED_SCHEMA)
+
+
+def sequence_alerts_stream(stream: DataFrame, sequences: list[alerts.Sequence], work_dir: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Every match of the named ``sequences`` of event types, per account."""
+    process = alerts.final_matches(alerts.named_sequences(sequences),
+                                   max(s.within_ms for s in sequences),
+                                   f"{work_dir}/state", f"{work_dir}/out")
+    return _start(stream, process, work_dir, trigger)
+
+
+def flush_sequence_alerts(spark: SparkSession, sequences: list[alerts.Sequence], work_dir: str) -> None:
+    alerts.flush_matches(spark, alerts.named_sequences(sequences), f"{work_dir}/state",
+                         f"{work_dir}/out")
+
+
+def read_sequence_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
+    return state.read_output(spark, f"{work_dir}/out", alerts.SEQUENCE_SCHEMA)
+
+
 def window_sum_stream(stream: DataFrame, work_dir: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Per-account 3-second window totals, each written once when closed."""
     process = windows.closed_window_totals(WINDOW, f"{work_dir}/state", f"{work_dir}/out")
-    return start_batches(distinct_arrivals(stream), process, f"{work_dir}/checkpoint", trigger)
+    return _start(stream, process, work_dir, trigger)
 
 
 def flush_window_sum(spark: SparkSession, work_dir: str) -> None:
@@ -67,13 +130,47 @@ def read_window_sums(spark: SparkSession, work_dir: str) -> DataFrame:
     return state.read_output(spark, f"{work_dir}/out", windows.CLOSED_SCHEMA)
 
 
+def window_reduce_stream(stream: DataFrame, work_dir: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Per account and 3-second window the first record to arrive, with ``cnt``
+    added up, written once when the window closes."""
+    process = windows.closed_window_totals(REDUCED_WINDOW, f"{work_dir}/state", f"{work_dir}/out",
+                                           windows.FIRST_RECORD_SCHEMA)
+    return _start(stream, process, work_dir, trigger)
+
+
+def flush_window_reduce(spark: SparkSession, work_dir: str) -> None:
+    windows.flush_closed_window_totals(spark, f"{work_dir}/state", f"{work_dir}/out",
+                                       windows.FIRST_RECORD_SCHEMA)
+
+
+def read_window_reduce(spark: SparkSession, work_dir: str) -> DataFrame:
+    closed = state.read_output(spark, f"{work_dir}/out", windows.FIRST_RECORD_SCHEMA)
+    return closed.select("user_id", "first.ip", "first.event_type", "first.event_ms",
+                         F.col("total").alias("cnt"))
+
+
+def window_average_stream(stream: DataFrame, work_dir: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Per account and 3-second window the mean of ``cnt``, kept as a sum and a
+    count until the window closes; records without ``cnt`` join no window."""
+    process = windows.closed_window_totals(AVERAGED_WINDOW, f"{work_dir}/state", f"{work_dir}/out")
+    return _start(stream, process, work_dir, trigger)
+
+
+def read_window_average(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Closed windows of ``window_average_stream``; ``flush_window_sum`` closes the last ones."""
+    return read_window_sums(spark, work_dir).select(
+        "user_id", "window_end", "rows", "total", (F.col("total") / F.col("rows")).alias("average"))
+
+
 def window_fold_late_stream(stream: DataFrame, work_dir: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Windowed ``cnt`` totals with one second of allowed lateness: every
     firing (on time, then once per accepted late record) is appended."""
     process = windows.window_firings(WINDOW_WITH_LATENESS, f"{work_dir}/state",
                                      f"{work_dir}/out")
-    return start_batches(distinct_arrivals(stream), process, f"{work_dir}/checkpoint", trigger)
+    return _start(stream, process, work_dir, trigger)
 
 
 def flush_window_fold_late(spark: SparkSession, work_dir: str) -> None:
@@ -88,7 +185,7 @@ def window_fire_per_row_stream(stream: DataFrame, work_dir: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """The window's running ``cnt`` total emitted for every accepted record."""
     process = windows.running_window_totals(WINDOW, f"{work_dir}/state", f"{work_dir}/out")
-    return start_batches(distinct_arrivals(stream), process, f"{work_dir}/checkpoint", trigger)
+    return _start(stream, process, work_dir, trigger)
 
 
 def read_running_totals(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -106,15 +203,17 @@ def window_lateness_native(stream: DataFrame, output: str, checkpoint: str,
     the delay plus the allowed lateness, in ``update`` mode: each micro-batch
     emits the windows it changed. Cheaper than the per-record forms, but the
     watermark only moves between micro-batches, so which late records count
-    depends on how the stream is cut."""
+    depends on how the stream is cut. A window keeps its records' ids, so that a
+    redelivered record counts once."""
     events = (stream.where(F.col("user_id").isNotNull())
               .withColumn("event_time", F.timestamp_millis("event_ms"))
               .withWatermark("event_time", delay_plus_lateness))
     totals = (events.groupBy("user_id", F.window("event_time", "3 seconds"))
-              .agg(F.sum(F.coalesce("cnt", F.lit(0))).cast("long").alias("total"),
-                   F.count(F.lit(1)).alias("rows"))
+              .agg(F.collect_set(F.struct("event_id", "cnt")).alias("records"))
               .select("user_id", F.unix_millis(F.col("window.end")).alias("window_end"),
-                      "total", "rows"))
+                      F.aggregate("records", F.lit(0).cast("long"),
+                                  lambda total, r: total + F.coalesce(r["cnt"], F.lit(0))).alias("total"),
+                      F.size("records").cast("long").alias("rows")))
 
     def land(batch: DataFrame, batch_id: int) -> None:
         state.write_output(batch.withColumn("batch_id", F.lit(batch_id)), output, batch_id)

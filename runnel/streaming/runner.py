@@ -14,7 +14,6 @@ from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -69,16 +68,3 @@ def run_until_caught_up(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def drop_redelivered(stream: DataFrame, id_cols: list[str], arrival_col: str,
-                     arrival_slack: str = "10 minutes") -> DataFrame:
-    """Drop streamed copies of a record already seen. Copies share their
-    arrival time, so the de-duplication state only has to cover
-    ``arrival_slack`` of arrival time and stays bounded. (Watermarks need an
-    instant, so a zone-less arrival time is read as a session-zone instant.)"""
-    instant = "_arrival_instant"
-    return (stream.withColumn(instant, F.col(arrival_col).cast("timestamp"))
-            .withWatermark(instant, arrival_slack)
-            .dropDuplicatesWithinWatermark(id_cols)
-            .drop(instant))

@@ -52,8 +52,19 @@ def latest_state(spark: SparkSession, root: str, name: str, schema: T.StructType
     return _read_or_empty(spark, f"{batch_dir(root, last_batch)}/{name}", schema)
 
 
+_written: set[str] = set()  # state folders that this process made and still keeps
+
+
 def write_state(df: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """Write state table ``name``. A restart reads at most the state before the
+    current micro-batch, so what this process wrote earlier than that goes."""
     df.write.mode("overwrite").parquet(f"{batch_dir(root, batch_id)}/{name}")
+    _written.add(batch_dir(root, batch_id))
+    old = batch_dir(root, batch_id - 2)
+    if old in _written:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(old)
+        path.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        _written.remove(old)
 
 
 def write_output(df: DataFrame, root: str, batch_id: int) -> None:

@@ -11,6 +11,7 @@ micro-batches. Open windows live in a small state table (see
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,6 +34,8 @@ class WindowSpec:
     size_ms: int = 3000
     delay_ms: int = 1000
     lateness_ms: int = 0
+    all_move_watermark: bool = False  # also rows that join no window
+    skip_null_values: bool = False
 
 
 def _value(spec: WindowSpec) -> Column:
@@ -41,12 +44,15 @@ def _value(spec: WindowSpec) -> Column:
 
 def mark_batch(batch: DataFrame, spec: WindowSpec, prior_max: int | None,
                held: list | None = None) -> DataFrame:
-    """Records with a key, each with its watermark ``W`` and ``window_end``."""
-    rows = batch.where(F.col(spec.key).isNotNull())
+    """Records that join a window, each with its watermark ``W`` and ``window_end``."""
+    joins = F.col(spec.key).isNotNull()
+    if spec.skip_null_values:
+        joins = joins & F.col(spec.value_col).isNotNull()
+    rows = batch if spec.all_move_watermark else batch.where(joins)
     marked = with_watermark_ms(rows, list(spec.order), spec.time_col, spec.delay_ms,
                                out_col="W", partitions=slices_for(batch), id_col=spec.id_col,
                                initial_max=prior_max, held=held)
-    return marked.withColumn("window_end", window_end_ms(spec.time_col, spec.size_ms))
+    return marked.withColumns({"window_end": window_end_ms(spec.time_col, spec.size_ms), "_joins": joins})
 
 
 def _closes_before(spec: WindowSpec) -> Column:
@@ -71,9 +77,9 @@ def is_late(spec: WindowSpec) -> Column:
 
 
 def _advance(batch: DataFrame, spec: WindowSpec, root: str, batch_id: int
-             ) -> tuple[DataFrame, int | None, int | None]:
-    """Marked records of the batch (kept for the batch's several outputs;
-    the caller releases them), the greatest time before it and after it."""
+             ) -> tuple[DataFrame, Callable, int | None]:
+    """Marked records of the batch, kept for the batch's several outputs; what
+    releases them; and the greatest time seen up to its end."""
     spark = batch.sparkSession
     before = st.previous_max(spark, root, batch_id)
     held: list = []
@@ -81,7 +87,7 @@ def _advance(batch: DataFrame, spec: WindowSpec, root: str, batch_id: int
     after = st.batch_max(marked, spec.time_col, before)
     for df in held:
         df.unpersist()
-    return marked, before, after
+    return marked.where("_joins"), marked.unpersist, after
 
 
 # -- totals emitted once per closed window ----------------------------------------------
@@ -90,33 +96,46 @@ CLOSED_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("window_end", T.LongType()),
     T.StructField("total", T.LongType()), T.StructField("rows", T.LongType())])
 
+#: The same with the window's first record; its arrival comes first, so the least one is the first.
+FIRST_RECORD_SCHEMA = T.StructType(CLOSED_SCHEMA.fields + [T.StructField("first", T.StructType([
+    T.StructField("arrival_ts", T.TimestampNTZType()), T.StructField("event_id", T.LongType()),
+    T.StructField("ip", T.StringType()), T.StructField("event_type", T.StringType()),
+    T.StructField("event_ms", T.LongType())]))])
 
-def closed_window_totals(spec: WindowSpec, state_root: str, output_root: str):
+
+def closed_window_totals(spec: WindowSpec, state_root: str, output_root: str,
+                         schema: T.StructType = CLOSED_SCHEMA):
     """``foreachBatch`` function: window totals of accepted records, written
-    once per window when the watermark passes its last millisecond."""
+    once per window when the watermark passes its last millisecond. ``schema``
+    may be ``FIRST_RECORD_SCHEMA``."""
+    firsts = [f.dataType for f in schema if f.name == "first"]
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marked, _, after = _advance(batch, spec, state_root, batch_id)
+        marked, release, after = _advance(batch, spec, state_root, batch_id)
         fresh = (marked.where(accepted(spec))
                  .groupBy(F.col(spec.key).alias("user_id"), "window_end")
-                 .agg(F.sum(_value(spec)).alias("total"), F.count(F.lit(1)).alias("rows")))
-        opened = st.previous_state(spark, state_root, "open", batch_id, CLOSED_SCHEMA)
+                 .agg(F.sum(_value(spec)).alias("total"), F.count(F.lit(1)).alias("rows"),
+                      *[F.min(F.struct(*t.names).cast(t)).alias("first") for t in firsts]))
+        opened = st.previous_state(spark, state_root, "open", batch_id, schema)
         merged = (opened.unionByName(fresh).groupBy("user_id", "window_end")
-                  .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows")))
+                  .agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"),
+                       *[F.min("first").alias("first") for _ in firsts]))
         done = _closed(spec, after)
         st.write_output(merged.where(done), output_root, batch_id)
         st.write_state(merged.where(~done), state_root, "open", batch_id)
         st.write_max(spark, state_root, batch_id, after)
-        marked.unpersist()
+        release()
     return process
 
 
-def flush_closed_window_totals(spark, state_root: str, output_root: str) -> None:
+def flush_closed_window_totals(spark, state_root: str, output_root: str,
+                               schema: T.StructType = CLOSED_SCHEMA) -> None:
     """End of input: the watermark becomes infinite and every open window closes."""
     last = st.last_committed_batch(spark, state_root)
     if last is None:
         return
-    opened = st.latest_state(spark, state_root, "open", CLOSED_SCHEMA, last)
+    opened = st.latest_state(spark, state_root, "open", schema, last)
     st.write_output(opened, output_root, st.FINAL_BATCH)
 
 
@@ -144,7 +163,7 @@ def window_firings(spec: WindowSpec, state_root: str, output_root: str):
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marked, _, after = _advance(batch, spec, state_root, batch_id)
+        marked, release, after = _advance(batch, spec, state_root, batch_id)
         w_end = None if after is None else after - spec.delay_ms
         rows = (marked.where(accepted(spec))
                 .select(F.col(spec.key).alias("user_id"), "window_end",
@@ -195,7 +214,7 @@ def window_firings(spec: WindowSpec, state_root: str, output_root: str):
                        .where(~expired))
         st.write_state(after_state, state_root, "windows", batch_id)
         st.write_max(spark, state_root, batch_id, after)
-        marked.unpersist()
+        release()
     return process
 
 
@@ -235,7 +254,7 @@ def running_window_totals(spec: WindowSpec, state_root: str, output_root: str,
         spark = batch.sparkSession
         if prepare is not None:
             batch = prepare(batch, batch_id)
-        marked, _, after = _advance(batch, spec, state_root, batch_id)
+        marked, release, after = _advance(batch, spec, state_root, batch_id)
         w = Window.partitionBy(spec.key, "window_end").orderBy(*spec.order)
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rows = (marked.where(accepted(spec))
@@ -265,5 +284,5 @@ def running_window_totals(spec: WindowSpec, state_root: str, output_root: str,
                   .where(~closed))
         st.write_state(merged, state_root, "windows", batch_id)
         st.write_max(spark, state_root, batch_id, after)
-        marked.unpersist()
+        release()
     return process

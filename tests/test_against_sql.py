@@ -5,8 +5,8 @@ import pytest
 
 from conftest import duck
 from multiset import diff, same_rows
-from runnel.plans import (broker, joins, login_lateness, login_patterns, login_tables,
-                          login_windows, loops, partitions, text, words)
+from runnel.plans import (broker, joins, login_lateness, login_patterns, login_reports,
+                          login_tables, login_windows, loops, partitions, text, words)
 
 CASES = [
     (login_patterns.login_fail_alerts_by_user, login_patterns.FAIL_ALERTS_BY_USER_SQL),
@@ -27,6 +27,9 @@ CASES = [
     (login_lateness.login_late_rows, login_lateness.LATE_ROWS_SQL),
     (login_lateness.login_late_rows_ascending, login_lateness.LATE_ROWS_ASCENDING_SQL),
     (login_lateness.login_window_lateness_final, login_lateness.LATENESS_FINAL_SQL),
+    (login_reports.login_sessions, login_reports.SESSIONS_SQL),
+    (login_reports.login_security_report, login_reports.SECURITY_REPORT_SQL),
+    (login_reports.login_watermark_delays, login_reports.WATERMARK_DELAYS_SQL),
     (words.word_count_sums, words.WORD_COUNT_SUMS_SQL),
     (words.word_small_totals_renamed, words.WORD_SMALL_TOTALS_RENAMED_SQL),
     (words.word_records_distinct, words.WORD_RECORDS_DISTINCT_SQL),

@@ -2,7 +2,7 @@
 
 import re
 
-from runnel.plans import joins, login_patterns, text
+from runnel.plans import joins, login_patterns, login_windows, text
 
 
 def plan(df) -> str:
@@ -47,3 +47,9 @@ def test_dictionary_join_never_shuffles_records_by_word(spark, tiny_dir):
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
     p = plan(text.word_tag_category_totals(spark, tiny_dir))
     assert "BroadcastHashJoin" in p
+
+
+def test_windows_shuffle_once(spark, tiny_dir):
+    for job in (login_windows.login_window_sum, login_windows.login_window_fold_last,
+                login_windows.login_window_average_exact):
+        assert plan(job(spark, tiny_dir)).count("Exchange") == 1

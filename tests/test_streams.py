@@ -11,6 +11,7 @@ import pytest
 
 from multiset import same_rows
 from runnel.streaming import feedback, login_jobs
+from runnel.streaming.alerts import Sequence
 from runnel.streaming.runner import UNTIL_CAUGHT_UP, run_until_caught_up
 
 # Stream times start in 2024: Spark's own watermark starts at 0 and is never negative.
@@ -184,3 +185,32 @@ def test_micro_batches_release_what_they_cache(spark, scratch):
     process(df.where("event_id <= 20"), 0)
     process(df.where("event_id > 20"), 1)
     assert cached() == before
+
+
+def test_sequences_of_any_length_and_old_state(spark, scratch):
+    """A match may span micro-batches and a restart, and only state that a
+    restart can need is kept."""
+    rows = login_rows([("1", t, 400 * i, 1) for i, t in enumerate(
+        ["fail", "fail", "success", "reset", "fail", "fail", "fail", "success"])])
+    sequences = [Sequence("one", ("reset",), 1000), Sequence("three", ("fail", "fail", "success"), 1000),
+                 Sequence("five", ("success", "reset", "fail", "fail", "fail"), 2000)]
+    run_in_batches(spark, scratch, rows, LOGIN_SCHEMA, 4, lambda s: login_jobs.sequence_alerts_stream(
+        s, sequences, scratch, UNTIL_CAUGHT_UP))
+    login_jobs.flush_sequence_alerts(spark, sequences, scratch)
+    got = [(r.pattern, r.first_event_id, r.last_event_id)
+           for r in login_jobs.read_sequence_alerts(spark, scratch).collect()]
+    assert sorted(got) == [("five", 3, 7), ("one", 4, 4), ("three", 1, 3), ("three", 6, 8)]
+    assert sorted(os.listdir(f"{scratch}/state")) == ["batch=0000000000000002", "batch=0000000000000003"]
+
+
+def test_copies_across_batches_and_order(spark, scratch):
+    """A copy in the next micro-batch is dropped; going back in time is an error."""
+    rows = login_rows([("1", "fail", 0, 1), ("1", "fail", 10, 1), ("2", "fail", 20, 1)])
+    seen = []
+    process = login_jobs.each_record_once(
+        lambda batch, i: seen.append(sorted(r.event_id for r in batch.collect())), scratch)
+    process(spark.createDataFrame(rows[:2], LOGIN_SCHEMA), 0)
+    process(spark.createDataFrame(rows[1:], LOGIN_SCHEMA), 1)
+    assert seen == [[1, 2], [3]]
+    with pytest.raises(ValueError, match="arrived after"):
+        process(spark.createDataFrame(rows[:1], LOGIN_SCHEMA), 2)
