@@ -28,8 +28,8 @@ ANCHOR = 20
 REACH = LENGTH - ANCHOR + 1
 PIECE_BYTES = 1 << 19
 INDEX_BYTES = 1 << 21
-ANCHOR_PART_BYTES = 256 << 20  # of text whose anchors one task compares
-TEXT_PART_BYTES = 8 << 20      # of text whose repeated parts one task compares
+ANCHOR_PART_BYTES = 32 << 20  # of text whose anchors one task compares
+TEXT_PART_BYTES = 8 << 20     # of text whose repeated parts one task compares
 PLACE = np.uint64((1 << 20) - 1)
 BYTE_HASH = mixed(np.arange(1, 257, dtype=np.uint64))
 
@@ -181,13 +181,23 @@ def shared_anchors(table: pa.Table) -> pa.Table:
     """(id, digest, anchor) of the anchors that several documents have."""
     keys, owner = owners(table)
     anchor, = unpack(table, {"anchor": np.uint32})
-    ids = keys[owner, 0]
-    order = np.lexsort((ids, anchor))
-    a, d = anchor[order], ids[order]
-    first = np.flatnonzero(np.concatenate([[True], a[1:] != a[:-1]]))
-    last = np.append(first[1:], len(a)) - 1
-    chosen = order[np.repeat(d[first] != d[last], last - first + 1)]
-    return pa.table({"id": ids[chosen], "digest": keys[owner[chosen], 1],
+    by_id = np.argsort(keys[:, 0], kind="stable")
+    rank = np.empty(len(keys), dtype=np.uint64)
+    rank[by_id] = np.arange(len(keys))
+    # Anchor and rank of the document in one number, so that sorting needs no other arrays.
+    entries = rank[owner]
+    del owner
+    entries |= anchor.astype(np.uint64) << np.uint64(32)
+    entries.sort()
+    entries = entries[np.append(True, entries[1:] != entries[:-1])]
+    anchor, keys = (entries >> np.uint64(32)).astype(np.uint32), keys[by_id]
+    document = (entries & np.uint64(0xFFFFFFFF)).astype(np.uint32)
+    first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1]))
+    last = np.append(first[1:], len(anchor)) - 1
+    several = keys[document[first], 0] != keys[document[last], 0]
+    chosen = np.repeat(several, last - first + 1)
+    document = document[chosen]
+    return pa.table({"id": keys[document, 0], "digest": keys[document, 1],
                      "anchor": anchor[chosen].view(np.int32)})
 
 
