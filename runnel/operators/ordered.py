@@ -34,13 +34,8 @@ from runnel.session import checkpoint_root
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
-    """Slices: as asked, else one per input split (the file source cuts input
-    into splits of bounded bytes, so slice size stays bounded as the input
-    grows) and at least one per core."""
-    if partitions:
-        return partitions
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(df.rdd.getNumPartitions(), cores)
+    """Slices: as asked, else as many as the session's shuffles have partitions."""
+    return partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def slices_for(df: DataFrame) -> int:
