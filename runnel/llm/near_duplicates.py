@@ -7,10 +7,12 @@ in any of twelve sketches are candidates. Alignment verifies them: the longest
 common sequence of five-word runs within a band around the diagonal, over all
 runs of both, has to reach 0.8.
 
-Texts that agree in a sketch are compared with the first of them only. Those
-too unlike it are grouped again by the next sketch as well, until nothing is
-left to compare. So no row is multiplied, and a frequent passage or a large
-group of copies neither meets in one task nor leads to all its pairs.
+Texts that agree in a sketch are first compared with the least of them. A group
+whose texts are in one class by then is settled, so a large group of copies does
+not lead to all its pairs. In other groups of up to 32 texts, all pairs that may
+still join two classes are compared. Texts of larger ones, as of a frequent
+passage, are compared where they share one of their rarest runs: two texts that
+are similar enough always do, whatever else they have in common with others.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 MINIMA = 3
+SMALL_GROUP = 32
+COUNTERS = 20           # bits of a run's hash that choose its counter
+COUNTER_PARTS = 16      # in which counters are added up
 SEEDS = powers(0xD1342543DE82EF95, SKETCHES + 1)[1:, None]
 
 
@@ -128,6 +133,71 @@ def verified_links(pairs: DataFrame, runs: DataFrame) -> DataFrame:
             .mapInArrow(verify, f"doc {kind}, center {kind}, similar boolean"))
 
 
+def several_classes(rows: DataFrame, group: str) -> DataFrame:
+    """Groups of rows with more than one ``component``."""
+    return rows.groupBy(group).agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low != high").select(group)
+
+
+def rare_runs(texts: DataFrame) -> DataFrame:
+    """The rarest runs of every text (``doc``, ``component``, ``runs``), so many
+    that two similar texts have one in common.
+
+    ``leading`` marks those that suffice for the shorter of the two. Shared
+    counters of the runs' hashes tell how rare a run is; as the order is one for
+    all texts, a counter that several runs use costs time but no pair.
+    """
+    def count(batches):
+        total = np.zeros(1 << COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for runs in utf8(batch.column(0)):
+                np.add.at(total, np.frombuffer(runs, dtype=np.uint32) >> np.uint32(32 - COUNTERS), 1)
+        for part, n in enumerate(np.split(total, COUNTER_PARTS)):
+            used = np.flatnonzero(n)
+            if len(used):
+                yield pa.RecordBatch.from_pydict({
+                    "part": [part], "counter": [used.tobytes()], "n": [n[used].tobytes()]})
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros((1 << COUNTERS) // COUNTER_PARTS, dtype=np.int64)
+        for counter, n in zip(*(c.to_pylist() for c in table.columns[1:])):
+            total[np.frombuffer(counter, dtype=np.int64)] += np.frombuffer(n, dtype=np.int64)
+        return pa.table({"part": table.column(0)[:1], "n": pa.array([total.tobytes()])})
+
+    counts = texts.select("runs").mapInArrow(count, "part long, counter binary, n binary").groupBy(
+        "part").applyInArrow(add, "part long, n binary").collect()
+    total = np.zeros((COUNTER_PARTS, (1 << COUNTERS) // COUNTER_PARTS), dtype=np.int64)
+    for part, n in counts:
+        total[part] = np.frombuffer(n, dtype=np.int64)
+    total = total.ravel()
+    shared = texts.sparkSession.sparkContext.broadcast(total)
+
+    def choose(batches):
+        for batch in batches:
+            owner, size, run, leading = [], [], [], []
+            for i, text in enumerate(utf8(batch.column(2))):
+                runs = np.frombuffer(text, dtype=np.uint32)
+                n = len(runs)
+                labelled = mixed((runs.astype(np.uint64) << np.uint64(32)) + occurrences(runs))
+                order = np.lexsort((labelled, shared.value[runs >> np.uint32(32 - COUNTERS)]))
+                # Of n runs, a longer text shares 8/9 at least and a shorter one 4/5.
+                some = n - (4 * n + 4) // 5 + 1
+                owner.append(np.full(some, i))
+                size.append(np.full(some, n))
+                run.append(labelled[order[:some]].view(np.int64))
+                leading.append(np.arange(some) < n - (8 * n + 8) // 9 + 1)
+            if owner:
+                rows = pa.array(np.concatenate(owner))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows),
+                     *(pa.array(np.concatenate(c)) for c in (size, run, leading))],
+                    names=["doc", "component", "size", "run", "leading"])
+
+    kind = texts.schema["doc"].dataType.simpleString()
+    return texts.select("doc", "component", "runs").mapInArrow(
+        choose, f"doc {kind}, component {kind}, size long, run long, leading boolean")
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``class_id`` and ``n_links`` of every row.
 
@@ -148,33 +218,41 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     texts = stored(worded.groupBy("digest").agg(F.min("doc").alias("doc")), "texts")
     numbers = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda i: F.conv(
         F.hex(F.substring("sketches", i * 8 + 1, F.lit(8))), 16, -10).cast("long"))
-    sketches = texts.join(worded.select("doc", "sketches"), "doc").select("doc", numbers.alias("s"))
     runs = worded.select("doc", "runs")
+    rows = texts.join(worded.select("doc", "sketches"), "doc").select(
+        "doc", F.posexplode(numbers).alias("sketch", "value")).select(
+        "doc", F.xxhash64("sketch", "value").alias("group"))
+    groups = rows.groupBy("group").agg(F.min("doc").alias("center"), F.count("*").alias("n"))
+    near = stored(rows.join(groups.where("n > 1"), "group"), "candidates")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        return stored(verified_links(pairs.distinct(), runs).where("similar").select(
+            F.least("doc", "center").alias("a"), F.greatest("doc", "center").alias("b")), "links")
+
+    links = similar(near.where("doc != center").select("doc", "center"))
+    parts = connected_components(links.distinct()).withColumnRenamed("node", "doc")
+    classed = near.where("n > 2").join(parts, "doc", "left").withColumn(
+        "component", F.coalesce("component", "doc"))
+    unsettled = stored(classed.join(several_classes(classed, "group"), "group"), "unsettled")
 
-    links = None
-    rows = sketches.select("doc", "s", F.posexplode("s").alias("last", "value")).select(
-        "doc", "s", "last", F.xxhash64("last", "value").alias("group"))
-    while True:
-        groups = rows.groupBy("group").agg(F.min("doc").alias("center"), F.count("*").alias("n"))
-        near = stored(rows.join(groups.where("n > 1"), "group").where("doc != center"), "candidates")
-        if near.isEmpty():
-            break
-        judged = stored(verified_links(near.select("doc", "center").distinct(), runs), "links")
-        found = judged.where("similar").select(F.col("doc").alias("a"), F.col("center").alias("b"))
-        links = found if links is None else links.union(found)
-        failed = near.join(judged.where("not similar"), ["doc", "center"])
-        following = (F.col("last") + 1) % SKETCHES
-        rows = failed.select("doc", "s", following.alias("last"), F.xxhash64(
-            "group", F.get("s", following)).alias("group"))
-
-    classes = texts.select("digest", "doc", F.col("doc").alias("class_id"), F.lit(0).alias("n_links"))
-    if links is not None:
-        links = links.distinct()
-        degree = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").count()
-        parts = connected_components(links).withColumnRenamed("node", "doc")
-        classes = texts.join(parts, "doc", "left").join(degree, "doc", "left").select(
-            "digest", F.coalesce("component", "doc").alias("class_id"),
-            F.coalesce("count", F.lit(0)).alias("n_links"))
+    small = unsettled.where(F.col("n") <= SMALL_GROUP).where("doc != center").select(
+        "group", "doc", "component")
+    a, b = small.alias("a"), small.alias("b")
+    pairs = a.join(b, F.expr("a.group = b.group and a.doc < b.doc and a.component != b.component"))
+    large = unsettled.where(F.col("n") > SMALL_GROUP).select("doc", "component").distinct()
+    rare = stored(rare_runs(stored(large.join(runs, "doc"), "large-groups")), "rare-runs")
+    rare = rare.join(several_classes(rare, "run"), "run")
+    c, d = rare.where("leading").alias("a"), rare.alias("b")
+    more = c.join(d, F.expr("a.run = b.run and a.doc != b.doc and a.component != b.component and "
+                            f"a.size <= b.size and a.size >= {SIMILARITY} * b.size"))
+    links = links.union(similar(pairs.select(
+        F.col("a.doc").alias("doc"), F.col("b.doc").alias("center")).union(more.select(
+            F.least("a.doc", "b.doc"), F.greatest("a.doc", "b.doc"))))).distinct()
+    parts = connected_components(links).withColumnRenamed("node", "doc")
+    degree = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").count()
+    classes = texts.join(parts, "doc", "left").join(degree, "doc", "left").select(
+        "digest", F.coalesce("component", "doc").alias("class_id"),
+        F.coalesce("count", F.lit(0)).alias("n_links"))
     known = worded.select("doc", "digest").join(classes.select("digest", "class_id", "n_links"), "digest")
     alone = sketched.where("octet_length(runs) = 0 or doc is null").select(
         "doc", F.col("doc").alias("class_id"), F.lit(0).alias("n_links"))

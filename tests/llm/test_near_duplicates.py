@@ -58,3 +58,18 @@ def test_classes(spark):
     assert all(got[50 + i] == 50 + i for i in range(60))
     assert (got[200], got[201], got[202], got[203], got[None]) == (200, 201, 202, 202, None)
     assert d.near_duplicate_classes(df.where("false")).count() == 0
+
+
+def test_copies_among_many_texts_with_one_long_passage(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    passage = [word() for _ in range(150)]
+    rows = []
+    for pair in range(200):
+        words = passage + [word() for _ in range(36)]
+        rows.append((pair, " ".join(words)))
+        for i in (155, 165, 175):
+            words[i] = word()
+        rows.append((1000 + pair, " ".join(words)))
+    got = d.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in got if r.class_id != r.doc_id % 1000] == []
