@@ -73,3 +73,19 @@ def test_copies_among_many_texts_with_one_long_passage(spark):
         rows.append((1000 + pair, " ".join(words)))
     got = d.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [r.doc_id for r in got if r.class_id != r.doc_id % 1000] == []
+
+
+def test_copies_of_copies_share_a_class(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    rows = []
+    for family in range(150):
+        words = [word() for _ in range(200)]
+        for copy in range(3):       # the third is like the second, but not like the first
+            rows.append((family * 3 + copy, " ".join(words)))
+            for i in range(4):
+                words[copy * 80 + i * 10 + 5] = word()
+    got = {r.doc_id: r for r in d.near_duplicate_classes(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(r.class_id == i // 3 * 3 for i, r in got.items())
+    assert all(got[i].n_links == (2 if i % 3 == 1 else 1) for i in got)
