@@ -23,8 +23,68 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: License statements and notices, with the label of each.
-TEMPLATES = [
+WARRANTY = (
+    " the software is provided as is without warranty of any kind express or implied including but"
+    " not limited to the warranties of merchantability fitness for a particular purpose and"
+    " noninfringement in no event shall the authors [or copyright holders] be liable for any claim"
+    " damages or other liability whether in an action of contract tort or otherwise arising from out"
+    " of or in connection with the software or the use or other dealings in the software")
+BSD_START = (
+    "redistribution and use in source and binary forms with or without modification are permitted"
+    " provided that the following conditions are met [1|a|i] redistributions of source code must"
+    " retain the above copyright notice this list of conditions and the following disclaimer [2|b|ii]"
+    " redistributions in binary form must reproduce the above copyright notice this list of"
+    " conditions and the following disclaimer in the documentation and or other materials provided"
+    " with the distribution")
+BSD_ADVERTISING = (
+    " [3|c|iii] all advertising materials mentioning features or use of this software must display"
+    " the following acknowledgement this product includes software developed by {16}")
+BSD_NAMES = (
+    " [3|4|c|d|iii|iv] neither the name of {12} nor the names of its contributors may be used to"
+    " endorse or promote products derived from this software without specific prior written permission")
+BSD_END = (
+    " this software is provided by {12} as is and any express or implied warranties including but not"
+    " limited to the implied warranties of merchantability and fitness for a particular purpose are"
+    " disclaimed in no event shall {12} be liable for any direct indirect incidental special exemplary"
+    " or consequential damages including but not limited to procurement of substitute goods or"
+    " services loss of use data or profits or business interruption however caused and on any theory"
+    " of liability whether in contract strict liability or tort including negligence or otherwise"
+    " arising in any way out of the use of this software even if advised of the possibility of such"
+    " damage")
+
+#: Whole license texts, with the label of each.
+LICENSES = [
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this"
+            " software and associated documentation files the software to deal in the software"
+            " without restriction including without limitation the rights to use copy modify merge"
+            " publish distribute sublicense and or sell copies of the software and to permit persons"
+            " to whom the software is furnished to do so subject to the following conditions the"
+            " above copyright notice and this permission notice [including the next paragraph] shall"
+            " be included in all copies or substantial portions of the software" + WARRANTY),
+    ("isc", "permission to use copy modify and [or] distribute this software for any purpose with or"
+            " without fee is hereby granted provided that the above copyright notice and this"
+            " permission notice appear in all copies the software is provided as is and {12}"
+            " disclaims all warranties with regard to this software including all implied warranties"
+            " of merchantability and fitness in no event shall {12} be liable for any special direct"
+            " indirect or consequential damages or any damages whatsoever resulting from loss of use"
+            " data or profits whether in an action of contract negligence or other tortious action"
+            " arising out of or in connection with the use or performance of this software"),
+    ("bsd", BSD_START + BSD_END),
+    ("bsd", BSD_START + BSD_NAMES + BSD_END),
+    ("bsd", BSD_START + BSD_ADVERTISING + BSD_NAMES + BSD_END),
+    ("unlicense", "this is free and unencumbered software released into the public domain anyone is"
+                  " free to copy modify publish use compile sell or distribute this software either"
+                  " in source code form or as a compiled binary for any purpose commercial or non"
+                  " commercial and by any means in jurisdictions that recognize copyright laws the"
+                  " author or authors of this software dedicate any and all copyright interest in the"
+                  " software to the public domain we make this dedication for the benefit of the"
+                  " public at large and to the detriment of our heirs and successors we intend this"
+                  " dedication to be an overt act of relinquishment in perpetuity of all present and"
+                  " future rights to this software under copyright law" + WARRANTY),
+]
+
+#: Short notices that place a text under a license, with the label of each.
+NOTICES = [
     ("gpl-2.0", "under [the terms of] the GNU General Public License"
                 " [as published by the Free Software Foundation] version 2"),
     ("gpl-3.0", "under [the terms of] the GNU General Public License"
@@ -34,17 +94,7 @@ TEMPLATES = [
     ("apache-2.0", "licensed under the Apache License version 2 0"),
     ("mit", "released under the [terms of the] MIT License"),
     ("mit", "licensed under the [terms of the] MIT License"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this"
-            " software and associated documentation files the software to deal in the software"
-            " without restriction"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with"
-            " or without fee is hereby granted"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are"
-            " permitted provided that the following conditions are met"),
-    ("bsd", "neither the name of {12} nor the names of its contributors may be used to endorse"
-            " or promote products derived from this software"),
     ("mpl-2.0", "subject to the terms of the Mozilla Public License v 2 0"),
-    ("unlicense", "this is free and unencumbered software released into the public domain"),
     ("cc0-1.0", "CC0 1 0 [universal]"),
     ("cc-by-4.0", "licensed under [a] [the] [creative commons attribution] CC BY 4 0"),
     ("cc-by-sa-4.0", "licensed under [a] [the] CC BY SA 4 0"),
@@ -131,17 +181,17 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` come from the
     phrases that name a license; ``labels`` adds those of matching templates.
-    ``score`` is 1 where the wording of a template matches, 0.5 where a license
-    is only named, else 0. A null or empty text has no words and no labels;
+    ``score`` is 1 where a whole license text matches, 0.75 where a short notice
+    does, 0.5 where a license is only named, else 0. A null or empty text has no words and no labels;
     repeated rows each get their own result.
     """
     def prepare():
-        automaton = TokenAutomaton(TEMPLATES)
+        licenses, notices = TokenAutomaton(LICENSES), TokenAutomaton(NOTICES)
         phrases: dict[bytes, list] = {}
         for phrase, label in PHRASES.items():
             words = plain_words(phrase.encode())
             phrases.setdefault(words[0], []).append((words, label))
-        anchors = automaton.first | frozenset(phrases)
+        anchors = licenses.first | notices.first | frozenset(phrases)
 
         def judge(texts: list[bytes]) -> list[list]:
             out = []
@@ -152,12 +202,13 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
                     continue
                 places = find_phrases(words, phrases)
                 named = {label for _, label in places}
-                matched = {label for i, word in enumerate(words) if word in automaton.first
-                           for label in automaton.accepted(words, i)}
+                whole, noticed = ({label for i, word in enumerate(words) if word in automaton.first
+                                   for label in automaton.accepted(words, i)}
+                                  for automaton in (licenses, notices))
                 out.append((len(words), len(places), places[0][0] if places else None,
                             places[-1][0] if places else None, ",".join(sorted(named)),
-                            ",".join(sorted(named | matched)),
-                            1.0 if matched else 0.5 if named else 0.0))
+                            ",".join(sorted(named | whole | noticed)),
+                            1.0 if whole else 0.75 if noticed else 0.5 if named else 0.0))
             return [list(c) for c in zip(*out)]
         return judge
 
