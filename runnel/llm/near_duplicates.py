@@ -241,6 +241,13 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     pairs = a.join(b, F.expr("a.group = b.group and a.doc < b.doc and a.component != b.component"))
     large = unsettled.where(F.col("n") > SMALL_GROUP).select("doc", "component").distinct()
     rare = stored(rare_runs(stored(large.join(runs, "doc"), "large-groups")), "rare-runs")
+    # The shortest text with a run is like most others, which joins large classes without all their pairs.
+    shortest = rare.groupBy("run").agg(F.min(F.struct("size", "doc", "component")).alias("first"))
+    links = links.union(similar(rare.join(shortest, "run").where("component != first.component").select(
+        "doc", F.col("first.doc").alias("center"))))
+    parts = connected_components(links.distinct()).withColumnRenamed("node", "doc")
+    rare = rare.drop("component").join(parts, "doc", "left").withColumn(
+        "component", F.coalesce("component", "doc"))
     rare = rare.join(several_classes(rare, "run"), "run")
     c, d = rare.where("leading").alias("a"), rare.alias("b")
     more = c.join(d, F.expr("a.run = b.run and a.doc != b.doc and a.component != b.component and "
