@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runnel.llm.batches import utf8
-from runnel.llm.tokens import BatchTokenizer, grouped
+from runnel.llm.tokens import grouped, tokenizer_on_executors
 from runnel.session import scratch_path
 from runnel.tables import read_table
 
@@ -172,9 +172,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     tokens of which only the first may be shorter; one row per piece with the
     checksum of its ids."""
     kind = docs.schema[key].dataType.simpleString()
+    load = tokenizer_on_executors(docs.sparkSession, tokenizer_path)
 
     def cut(batches):
-        tokenizer = BatchTokenizer(tokenizer_path)
+        tokenizer = load()
         for batch in batches:
             texts = [t.decode("utf-8", "replace") for t in utf8(batch.column(1))]
             rows, at = [], 0

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from runnel.llm.batches import utf8
-from runnel.llm.tokens import BatchTokenizer, grouped
+from runnel.llm.tokens import grouped, tokenizer_on_executors
 
 LEAF_CHARS = 512
 SAFE_CUT = re.compile(r"(?<=\S)(?= [^\W\d_])")
@@ -96,9 +96,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text
     """``key``, ``n_tokens`` and the leaves (``leaf_chars``, ``leaf_tokens``) of
     every text, to be stored beside it. A null text counts as empty."""
     kind = docs.schema[key].dataType.simpleString()
+    load = tokenizer_on_executors(docs.sparkSession, tokenizer_path)
 
     def build(batches):
-        tokenizer = BatchTokenizer(tokenizer_path)
+        tokenizer = load()
         for batch in batches:
             parts = [leaves_of(t.decode("utf-8", "replace")) for t in utf8(batch.column(1))]
             counts = [len(ids) for group in grouped([p for ps in parts for p in ps])
@@ -128,10 +129,11 @@ def recount_tokens(counted: DataFrame, tokenizer_path: str, key: str = "doc_id",
     characters that had to be encoded.
     """
     kind = counted.schema[key].dataType.simpleString()
+    load = tokenizer_on_executors(counted.sparkSession, tokenizer_path)
 
     def recount(batches):
-        tokenizer = BatchTokenizer(tokenizer_path)
-        count = lambda piece: len(tokenizer.merges.encode_ordinary(piece))
+        tokenizer = load()
+        count = lambda piece: len(tokenizer.encode_text(piece))
         for batch in batches:
             rows = []
             texts = [t.decode("utf-8", "replace") for t in utf8(batch.column(1))]

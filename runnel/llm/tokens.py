@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from pyspark.sql import SparkSession
 
 #: The split pattern of byte-level vocabularies.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -40,18 +43,36 @@ def byte_of_character() -> dict[str, int]:
     return {chr(c): b for c, b in [*zip(visible, visible), *zip(range(256, 512), hidden)]}
 
 
+def read_vocabulary(path: str) -> str:
+    with open(path, encoding="utf-8") as f:
+        return f.read()
+
+
+def tokenizer_on_executors(spark: SparkSession, path: str) -> Callable[[], BatchTokenizer]:
+    """A function for tasks that returns the tokenizer of the vocabulary file
+    at ``path``. Only the driver opens the file; its content is broadcast, and
+    a worker process builds one tokenizer for all its tasks."""
+    content = spark.sparkContext.broadcast(read_vocabulary(path))
+    return lambda: _built(content.value)
+
+
+@lru_cache(maxsize=1)
+def _built(vocabulary: str) -> BatchTokenizer:
+    return BatchTokenizer(vocabulary)
+
+
 class BatchTokenizer:
-    """Ids of a byte-level vocabulary file, without special tokens."""
+    """Ids of a byte-level vocabulary, given as the content of its file. No
+    special tokens are added; those that a text spells out become their ids."""
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)
-        special = {t["content"] for t in vocabulary.get("added_tokens", [])}
+    def __init__(self, vocabulary: str):
+        content = json.loads(vocabulary)
+        self.special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
         as_byte = byte_of_character()
         ranks = {bytes(as_byte[c] for c in token): i
-                 for token, i in vocabulary["model"]["vocab"].items() if token not in special}
+                 for token, i in content["model"]["vocab"].items() if token not in self.special}
         self.merges = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks,
-                                        special_tokens={})
+                                        special_tokens=self.special)
         self.classes = character_classes()
         powers = np.full(BATCH_CHARS, 0x9E3779B97F4A7C15, dtype=np.uint64)
         powers[0] = 1
@@ -69,8 +90,25 @@ class BatchTokenizer:
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.used = 0
 
-    def starts(self, chars: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Where the pre-tokens of ``chars`` begin; texts begin at ``first``."""
+    def special_spans(self, joined: str, ends: np.ndarray) -> list[tuple[int, int]]:
+        """Where special tokens are spelled out within one of the texts that end at ``ends``."""
+        spans = []
+        for token in self.special:
+            at = joined.find(token)
+            while at >= 0:
+                stop = at + len(token)
+                whole = ends[np.searchsorted(ends, at, side="right")] >= stop
+                if whole:
+                    spans.append((at, stop))
+                at = joined.find(token, stop if whole else at + 1)
+        return spans
+
+    def starts(self, chars: np.ndarray, first: np.ndarray,
+               spans: list[tuple[int, int]] = ()) -> np.ndarray:
+        """Where the pre-tokens of ``chars`` begin; texts begin at ``first``.
+        Each of ``spans`` is one pre-token that parts what stands around it."""
+        if spans:
+            first = np.concatenate([first, *spans])
         kind = self.classes[chars]
         n = len(chars)
         begin = np.empty(n + 1, dtype=bool)
@@ -99,6 +137,8 @@ class BatchTokenizer:
             begin[mark[one | two] + 1] = False
             begin[mark[one] + 2] = True
             begin[mark[two] + 3] = True
+        for start, stop in spans:
+            begin[start + 1:stop] = False
         return np.flatnonzero(begin)
 
     def pretokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -112,7 +152,8 @@ class BatchTokenizer:
         if not len(chars):
             none = np.zeros(0, dtype=np.int64)
             return none, none, none, np.zeros(len(texts), dtype=np.int64)
-        bounds = self.starts(chars, np.minimum(np.concatenate([[0], ends[:-1]]), len(chars)))
+        bounds = self.starts(chars, np.minimum(np.concatenate([[0], ends[:-1]]), len(chars)),
+                             self.special_spans(joined, ends))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
             (chars + np.uint32(1)).astype(np.uint64) * self.powers[:len(chars)], dtype=np.uint64)])
         begin, end = bounds[:-1], bounds[1:]
@@ -127,8 +168,7 @@ class BatchTokenizer:
         missed = np.flatnonzero(self.known[slots] != keys)
         if len(missed):
             new, where, which = np.unique(keys[missed], return_index=True, return_inverse=True)
-            pieces = [self.merges._encode_single_piece(joined[begin[i]:end[i]])
-                      for i in missed[where]]
+            pieces = [self.encode_piece(joined[begin[i]:end[i]]) for i in missed[where]]
             sizes = np.array([len(p) for p in pieces])
             places = self.used + np.cumsum(sizes) - sizes
             flat = np.array([t for p in pieces for t in p], dtype=np.uint32)
@@ -144,6 +184,16 @@ class BatchTokenizer:
         per_text = np.diff(np.searchsorted(begin, np.concatenate([[0], ends])))
         return end - begin, offset, count, per_text
 
+    def encode_piece(self, piece: str) -> list[int]:
+        """Ids of one pre-token."""
+        if piece in self.special:
+            return [self.special[piece]]
+        return self.merges._encode_single_piece(piece)
+
+    def encode_text(self, text: str) -> list[int]:
+        """Ids of one text, without the table of known pre-tokens."""
+        return self.merges.encode(text, allowed_special="all")
+
     def flat_ids(self, offset: np.ndarray, count: np.ndarray) -> np.ndarray:
         """The ids at the given places, one after another."""
         before = np.cumsum(count) - count
@@ -154,7 +204,7 @@ class BatchTokenizer:
         found: list[np.ndarray] = []
         for group in grouped(texts):
             if len(group) == 1 and len(group[0]) > BATCH_CHARS:
-                found.append(np.array(self.merges.encode_ordinary(group[0]), dtype=np.uint32))
+                found.append(np.array(self.encode_text(group[0]), dtype=np.uint32))
                 continue
             _, offset, count, per_text = self.pretokens(group)
             ids = self.flat_ids(offset, count)

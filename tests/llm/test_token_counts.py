@@ -4,15 +4,15 @@ from pyspark.sql import functions as F
 
 from runnel.llm.packing import tokenizer_file
 from runnel.llm.token_counts import CountTree, count_tokens, leaves_of, recount_tokens
-from runnel.llm.tokens import BatchTokenizer
+from runnel.llm.tokens import BatchTokenizer, read_vocabulary
 
 
 def test_edits_equal_counting_anew(monkeypatch):
     monkeypatch.setattr("runnel.llm.token_counts.LEAF_CHARS", 12)
     rng = random.Random(6)
-    merges = BatchTokenizer(tokenizer_file()).merges
-    count = lambda s: len(merges.encode_ordinary(s))
-    make = lambda n: "".join(rng.choices(["ab", " ", " the", "\n", "'s", "9", ".", " Über", "  "], k=n))
+    tokenizer = BatchTokenizer(read_vocabulary(tokenizer_file()))
+    count = lambda s: len(tokenizer.encode_text(s))
+    make = lambda n: "".join(rng.choices(["ab", " ", " the", "\n", "'s", "9", ".", "<|endoftext|>", " Über", "  "], k=n))
     for _ in range(300):
         text = make(rng.randrange(60))
         parts = leaves_of(text)
@@ -34,11 +34,11 @@ def test_documents(spark):
     counted = count_tokens(df, tokenizer_file()).join(df, "doc_id").withColumn(
         "edits", F.when(F.col("doc_id") != 3, F.expr(
             f"cast(array(struct(5, 10, 'new text'), struct(999999, 999999, ' end')) as {edits})")))
-    merges = BatchTokenizer(tokenizer_file()).merges
+    encode = BatchTokenizer(read_vocabulary(tokenizer_file())).encode_text
     got = {r.doc_id: r for r in recount_tokens(counted, tokenizer_file()).collect()}
-    assert got[1].n_tokens_before == len(merges.encode_ordinary(long))
-    assert got[1].n_tokens == len(merges.encode_ordinary(long[:5] + "new text" + long[10:] + " end"))
+    assert got[1].n_tokens_before == len(encode(long))
+    assert got[1].n_tokens == len(encode(long[:5] + "new text" + long[10:] + " end"))
     assert got[1].n_encoded < len(long) / 2
-    assert (got[2].n_tokens_before, got[2].n_tokens) == (0, len(merges.encode_ordinary("new text end")))
+    assert (got[2].n_tokens_before, got[2].n_tokens) == (0, len(encode("new text end")))
     assert (got[3].n_tokens, got[3].n_encoded) == (0, 0)
     assert count_tokens(df.where("false"), tokenizer_file()).count() == 0
