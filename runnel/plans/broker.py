@@ -36,10 +36,11 @@ def login_topics(messages: DataFrame) -> Column:
         F.col("topic"), pattern=LOGIN_TOPIC_PATTERN)
 
 
-def parse_login_messages(messages: DataFrame) -> DataFrame:
-    """Distinct login messages with their parse; ``valid`` tells good from bad."""
+def parse_login_messages(messages: DataFrame, *more: str) -> DataFrame:
+    """Distinct login messages with their parse, and the columns ``more``;
+    ``valid`` tells good from bad."""
     distinct = messages.where(login_topics(messages)).dropDuplicates(MESSAGE_ID)
-    return distinct.select("topic", "kafka_partition", "kafka_offset", "value",
+    return distinct.select("topic", "kafka_partition", "kafka_offset", "value", *more,
                            parse_login_json("value").alias("p"))
 
 

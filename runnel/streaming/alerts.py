@@ -1,10 +1,10 @@
-"""Event sequences found in a login stream, late attempts dropped.
+"""Repeated failures across all accounts of a login stream, late attempts dropped.
 
 A record is late, and dropped, when its event time is at or below the
 watermark it meets: the greatest event time of all earlier arrivals minus the
 out-of-order bound. The accepted records are matched like in the batch jobs
-(``runnel.plans.login_patterns``): neighbouring records in event-time order, per
-account or across all accounts, within a time bound.
+(``runnel.plans.login_patterns``): neighbouring records in event-time order within
+a time bound. ``runnel.streaming.sequences`` has the form per account.
 
 Because records may arrive out of order, a later arrival can still slip
 between two buffered records. A record is final once the watermark has
@@ -17,7 +17,6 @@ input makes every pending record final.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,80 +41,32 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("first_event_id", T.LongType()), T.StructField("second_event_id", T.LongType()),
     T.StructField("first_ms", T.LongType()), T.StructField("second_ms", T.LongType())])
 
-ENRICHED_SCHEMA = T.StructType([
-    T.StructField("second_event_id", T.LongType()), T.StructField("user_id", T.StringType()),
-    T.StructField("ip", T.StringType()), T.StructField("second_ms", T.LongType()),
-    T.StructField("display_name", T.StringType()), T.StructField("tier", T.StringType()),
-    T.StructField("country", T.StringType())])
-
-SEQUENCE_SCHEMA = T.StructType([
-    T.StructField("pattern", T.StringType()), T.StructField("last_event_id", T.LongType()),
-    T.StructField("user_id", T.StringType()), T.StructField("first_event_id", T.LongType()),
-    T.StructField("first_ms", T.LongType()), T.StructField("last_ms", T.LongType()),
-    T.StructField("ip", T.StringType())])
-
 #: Finds matches among candidate records, given the time up to which records are final.
 Matcher = Callable[[DataFrame, int | None], DataFrame]
 
 
-@dataclass(frozen=True)
-class Sequence:
-    """Event types that follow one another, the last under ``within_ms`` after the first."""
-    name: str
-    types: tuple[str, ...]
-    within_ms: int
-
-
 def _newly_final(record: Column, final_upto: int | None) -> Column:
     """The record is final now but was not before; ``None`` makes all final."""
     done = ~record["was_final"]
     return done if final_upto is None else done & (record["event_ms"] <= F.lit(final_upto))
 
 
-def fail_pairs(keyed: bool = True, within_ms: int = 1000) -> Matcher:
+def fail_pairs(within_ms: int = 1000) -> Matcher:
     """Two adjacent failures."""
     def match(candidates: DataFrame, final_upto: int | None) -> DataFrame:
-        keys = ["user_id"] if keyed else []
         fail = is_type("fail")
-        pairs = match_sequence(candidates, [("first", fail), ("second", fail)], within_ms, keys=keys,
-                               fields=[c for c in PENDING_SCHEMA.names if c not in keys],
-                               drop_repeated_ids=False)
+        pairs = match_sequence(candidates, [("first", fail), ("second", fail)], within_ms,
+                               fields=PENDING_SCHEMA.names, drop_repeated_ids=False)
         first, second = F.col("first"), F.col("second")
         return pairs.where(_newly_final(second, final_upto)).select(
-            F.col("user_id") if keyed else second["user_id"].alias("user_id"),
+            second["user_id"].alias("user_id"),
             second["ip"].alias("ip"), second["event_type"].alias("event_type"),
             first["event_id"].alias("first_event_id"), second["event_id"].alias("second_event_id"),
             first["event_ms"].alias("first_ms"), second["event_ms"].alias("second_ms"))
     return match
 
 
-def enriched_fail_pairs(accounts: DataFrame) -> Matcher:
-    """Two adjacent failures of an account, with what ``accounts`` knows of it."""
-    pairs = fail_pairs()
-    known = accounts.select("user_id", "display_name", "tier", "country")
-    return lambda candidates, final_upto: pairs(candidates, final_upto).join(
-        known, "user_id", "left").select(*ENRICHED_SCHEMA.names)
-
-
-def named_sequences(sequences: list[Sequence]) -> Matcher:
-    """Every match of several sequences of any length, per account."""
-    def match(candidates: DataFrame, final_upto: int | None) -> DataFrame:
-        found = candidates.sparkSession.createDataFrame([], SEQUENCE_SCHEMA)
-        for sequence in sequences:
-            steps = [(f"step{i}", is_type(t)) for i, t in enumerate(sequence.types)]
-            first, last = F.col(steps[0][0]), F.col(steps[-1][0])
-            rows = match_sequence(candidates, steps, sequence.within_ms, keys=["user_id"],
-                                  fields=["event_id", "ip", "event_ms", "was_final"],
-                                  bucket_ms=10 * sequence.within_ms, drop_repeated_ids=False)
-            found = found.union(rows.where(_newly_final(last, final_upto)).select(
-                F.lit(sequence.name), last["event_id"], "user_id", first["event_id"],
-                first["event_ms"], last["event_ms"], last["ip"]))
-        return found
-    return match
-
-
-def final_matches(match: Matcher, within_ms: int, state_root: str, output_root: str,
-                  keyed: bool = True, delay_ms: int = 1000):
+def final_matches(match: Matcher, within_ms: int, state_root: str, output_root: str, delay_ms: int = 1000):
     """``foreachBatch`` function writing each match once, when it is final.
     ``within_ms`` is the longest time that a match may span."""
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -130,8 +81,6 @@ def final_matches(match: Matcher, within_ms: int, state_root: str, output_root:
         for df in held:
             df.unpersist()
         fresh = marked.where(F.col("W").isNull() | (F.col("event_ms") > F.col("W")))
-        if keyed:
-            fresh = fresh.where(F.col("user_id").isNotNull())
         fresh = fresh.select(*RECORD, F.lit(False).alias("was_final"))
         pending = st.previous_state(spark, state_root, "pending", batch_id, PENDING_SCHEMA)
         candidates = pending.unionByName(fresh)

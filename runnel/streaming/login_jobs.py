@@ -7,6 +7,10 @@ process what is there and stop; the default polls every five seconds. A
 stopped query restarts from its checkpoint without losing or repeating output.
 Jobs whose records can be late against a per-record watermark have a
 ``flush_*`` step for the end of a finite input.
+
+The alerts per account and the windows with allowed lateness are keyed jobs:
+``stamp_logins`` publishes the records that are in time, and the keyed job, a
+query of its own that may run beside it, streams those.
 """
 
 from __future__ import annotations
@@ -16,8 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from runnel.streaming import alerts, state, windows
+from runnel.functions.events import normalized_type
+from runnel.streaming import alerts, stamped, state, windows
+from runnel.streaming.keyed_windows import open_until, window_firings
 from runnel.streaming.runner import start_batches, start_parquet_sink
+from runnel.streaming.sequences import EventSequence, match_sequences
 
 LOGIN_COLUMNS = ["event_id", "user_id", "ip", "event_type", "event_ms", "cnt", "arrival_ts",
                  "user_agent"]
@@ -25,26 +32,29 @@ WINDOW = windows.WindowSpec(size_ms=3000, delay_ms=1000)
 REDUCED_WINDOW = windows.WindowSpec(size_ms=3000, delay_ms=1000, all_move_watermark=True)
 AVERAGED_WINDOW = windows.WindowSpec(size_ms=3000, delay_ms=1000, all_move_watermark=True,
                                      skip_null_values=True)
-WINDOW_WITH_LATENESS = windows.WindowSpec(size_ms=3000, delay_ms=1000, lateness_ms=1000)
+LATENESS_MS = 1000
+REPEATED_FAILURE = EventSequence("repeated failure", ("fail", "fail"), 1000)
+#: Published by ``stamp_logins``.
+LOGINS = ("event_id long, user_id string, ip string, event_type string, kind string, event_ms long, cnt int, "
+          "arrival_ts timestamp_ntz")
 
 
 def each_record_once(process, state_root: str):
     """``process`` without records that an earlier micro-batch had.
 
-    Copies of a record share their arrival time and records come in arrival
-    order, so only the ids of the latest arrival time have to be remembered.
-    A micro-batch that begins before that time breaks the order and is refused.
+    Copies of a record share their arrival time and follow it at once, so it is
+    enough to remember the ids of the latest arrival time of the last
+    micro-batch and of all. Records whose arrival time is before those of an
+    earlier micro-batch, as a lagging partition brings them, count as arriving now.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         arrivals = batch.select("event_id", "arrival_ts")
         seen = state.previous_state(spark, state_root, "arrivals", batch_id, arrivals.schema)
-        first, last = arrivals.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
+        last = arrivals.agg(F.max("arrival_ts")).first()[0]
         before = seen.agg(F.max("arrival_ts")).first()[0]
-        if before is not None and first is not None and first < before:
-            raise ValueError(f"records of {first} arrived after those of {before}")
-        latest = max((t for t in (before, last) if t is not None), default=None)
-        state.write_state(arrivals.union(seen).where(F.col("arrival_ts") == F.lit(latest)).distinct(),
+        latest = [F.lit(t) for t in {last, before} if t is not None]
+        state.write_state(arrivals.union(seen).where(F.col("arrival_ts").isin(latest)).distinct(),
                           state_root, "arrivals", batch_id)
         process(batch.join(seen.select("event_id"), "event_id", "left_anti"), batch_id)
     return run
@@ -62,57 +72,89 @@ def replay_to_table(stream: DataFrame, output: str, checkpoint: str,
     return start_parquet_sink(stream.select(*LOGIN_COLUMNS), output, checkpoint, trigger)
 
 
-def fail_alerts_stream(stream: DataFrame, work_dir: str, keyed: bool = True,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Failure warnings (per account, or across all when ``keyed`` is false),
-    late attempts dropped; alerts appended under ``<work_dir>/out``."""
-    process = alerts.final_matches(alerts.fail_pairs(keyed), 1000, f"{work_dir}/state",
-                                   f"{work_dir}/out", keyed)
-    return _start(stream, process, work_dir, trigger)
+def stamp_logins(stream: DataFrame, work_dir: str, trigger: dict | None = None,
+                 lateness_ms: int | None = None) -> StreamingQuery:
+    """Publish the logins of known accounts under ``<work_dir>/logins``, stamped
+    with the watermark they met. Late ones are dropped: those at or before the
+    watermark, or, given ``lateness_ms``, those whose 3-second window is closed
+    that long. In the latter case logins without an account don't move the watermark."""
+    accept = F.col("event_ms") > F.col("watermark_ms") if lateness_ms is None else (
+        F.col("watermark_ms") < open_until(WINDOW.size_ms, lateness_ms))
 
+    def prepare(batch: DataFrame, _: int) -> DataFrame:
+        records = batch.withColumn("kind", normalized_type())
+        return records if lateness_ms is None else records.where(F.col("user_id").isNotNull())
 
-def flush_fail_alerts(spark: SparkSession, work_dir: str, keyed: bool = True) -> None:
-    alerts.flush_matches(spark, alerts.fail_pairs(keyed), f"{work_dir}/state", f"{work_dir}/out")
+    process = stamped.stamp_batches(f"{work_dir}/logins", f"{work_dir}/state", LOGINS, "user_id",
+                                    ["arrival_ts", "event_id"], prepare, accept, id_col="event_id")
+    return start_batches(stream.select(*[c for c in LOGIN_COLUMNS if c != "user_agent"]), process,
+                         f"{work_dir}/checkpoint-logins", trigger)
 
 
-def read_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
-    return state.read_output(spark, f"{work_dir}/out", alerts.ALERT_SCHEMA)
+def end_logins(spark: SparkSession, work_dir: str) -> None:
+    """End of a finite input: the keyed jobs' next run gives all that still waits for later logins."""
+    stamped.end_of_input(spark, f"{work_dir}/logins", LOGINS)
 
 
-def enriched_alerts_stream(stream: DataFrame, accounts: DataFrame, work_dir: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Per-account failure warnings joined with their account before they are
-    written; those of unknown accounts have empty account fields."""
-    process = alerts.final_matches(alerts.enriched_fail_pairs(accounts), 1000, f"{work_dir}/state",
-                                   f"{work_dir}/out")
-    return _start(stream, process, work_dir, trigger)
+def _keyed(spark: SparkSession, work_dir: str, job, trigger: dict | None) -> StreamingQuery:
+    """Run ``job`` on the published logins and append its rows to ``<work_dir>/out``."""
+    logins = stamped.stamped_stream(spark, f"{work_dir}/logins", LOGINS)
+    return start_parquet_sink(job(logins), f"{work_dir}/out", f"{work_dir}/checkpoint", trigger)
 
 
-def flush_enriched_alerts(spark: SparkSession, accounts: DataFrame, work_dir: str) -> None:
-    alerts.flush_matches(spark, alerts.enriched_fail_pairs(accounts), f"{work_dir}/state",
-                         f"{work_dir}/out")
+def fail_alerts(spark: SparkSession, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """A warning for every two failures in a row of one account less than a second apart."""
+    def job(logins: DataFrame) -> DataFrame:
+        found = match_sequences(logins, [REPEATED_FAILURE], ["event_id"], ["ip", "event_type"])
+        return found.selectExpr("user_id", "last_ip AS ip", "last_event_type AS event_type", "first_event_id",
+                                "last_event_id AS second_event_id", "first_event_ms AS first_ms",
+                                "last_event_ms AS second_ms")
+    return _keyed(spark, work_dir, job, trigger)
 
 
-def read_enriched_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
-    return state.read_output(spark, f"{work_dir}/out", alerts.ENRICHED_SCHEMA)
+def enriched_fail_alerts(spark: SparkSession, accounts: DataFrame, work_dir: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """The warnings of ``fail_alerts`` joined with their account before they are
+    written; those of unknown accounts have empty account fields."""
+    def job(logins: DataFrame) -> DataFrame:
+        found = match_sequences(logins, [REPEATED_FAILURE], ["event_id"], ["ip"])
+        known = accounts.select("user_id", "display_name", "tier", "country")
+        return found.join(known, "user_id", "left").selectExpr(
+            "last_event_id AS second_event_id", "user_id", "last_ip AS ip", "last_event_ms AS second_ms",
+            "display_name", "tier", "country")
+    return _keyed(spark, work_dir, job, trigger)
 
 
-def sequence_alerts_stream(stream: DataFrame, sequences: list[alerts.Sequence], work_dir: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+def sequence_alerts(spark: SparkSession, sequences: list[EventSequence], work_dir: str,
+                    trigger: dict | None = None) -> StreamingQuery:
     """Every match of the named ``sequences`` of event types, per account."""
-    process = alerts.final_matches(alerts.named_sequences(sequences),
-                                   max(s.within_ms for s in sequences),
-                                   f"{work_dir}/state", f"{work_dir}/out")
+    def job(logins: DataFrame) -> DataFrame:
+        return match_sequences(logins, sequences, ["event_id"], ["ip"]).selectExpr(
+            "sequence AS pattern", "last_event_id", "user_id", "first_event_id", "first_event_ms AS first_ms",
+            "last_event_ms AS last_ms", "last_ip AS ip")
+    return _keyed(spark, work_dir, job, trigger)
+
+
+def window_fold_late(spark: SparkSession, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Per-account 3-second totals of ``cnt`` with one second of allowed
+    lateness: every firing, on time and then once per accepted late record.
+    ``stamp_logins`` has to allow the same lateness."""
+    return _keyed(spark, work_dir, lambda logins: window_firings(logins, WINDOW.size_ms, LATENESS_MS), trigger)
+
+
+def global_fail_alerts_stream(stream: DataFrame, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Failure warnings across all accounts, late attempts dropped; alerts
+    appended under ``<work_dir>/out``."""
+    process = alerts.final_matches(alerts.fail_pairs(), 1000, f"{work_dir}/state", f"{work_dir}/out")
     return _start(stream, process, work_dir, trigger)
 
 
-def flush_sequence_alerts(spark: SparkSession, sequences: list[alerts.Sequence], work_dir: str) -> None:
-    alerts.flush_matches(spark, alerts.named_sequences(sequences), f"{work_dir}/state",
-                         f"{work_dir}/out")
+def flush_global_fail_alerts(spark: SparkSession, work_dir: str) -> None:
+    alerts.flush_matches(spark, alerts.fail_pairs(), f"{work_dir}/state", f"{work_dir}/out")
 
 
-def read_sequence_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
-    return state.read_output(spark, f"{work_dir}/out", alerts.SEQUENCE_SCHEMA)
+def read_global_fail_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
+    return state.read_output(spark, f"{work_dir}/out", alerts.ALERT_SCHEMA)
 
 
 def window_sum_stream(stream: DataFrame, work_dir: str,
@@ -164,23 +206,6 @@ def read_window_average(spark: SparkSession, work_dir: str) -> DataFrame:
         "user_id", "window_end", "rows", "total", (F.col("total") / F.col("rows")).alias("average"))
 
 
-def window_fold_late_stream(stream: DataFrame, work_dir: str,
-                            trigger: dict | None = None) -> StreamingQuery:
-    """Windowed ``cnt`` totals with one second of allowed lateness: every
-    firing (on time, then once per accepted late record) is appended."""
-    process = windows.window_firings(WINDOW_WITH_LATENESS, f"{work_dir}/state",
-                                     f"{work_dir}/out")
-    return _start(stream, process, work_dir, trigger)
-
-
-def flush_window_fold_late(spark: SparkSession, work_dir: str) -> None:
-    windows.flush_window_firings(spark, f"{work_dir}/state", f"{work_dir}/out")
-
-
-def read_window_firings(spark: SparkSession, work_dir: str) -> DataFrame:
-    return state.read_output(spark, f"{work_dir}/out", windows.FIRING_SCHEMA)
-
-
 def window_fire_per_row_stream(stream: DataFrame, work_dir: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """The window's running ``cnt`` total emitted for every accepted record."""

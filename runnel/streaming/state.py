@@ -30,6 +30,28 @@ def batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:016d}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system and path object of ``path``."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), where
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, where = _file_system(spark, path)
+    return files.exists(where)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    files, where = _file_system(spark, path)
+    files.mkdirs(where)
+
+
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    files, where = _file_system(spark, path)
+    if not files.rename(where, spark._jvm.org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"{path} could not be renamed to {target}")
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -48,8 +70,9 @@ def previous_state(spark: SparkSession, root: str, name: str, batch_id: int,
 
 def latest_state(spark: SparkSession, root: str, name: str, schema: T.StructType,
                  last_batch: int) -> DataFrame:
-    """State table ``name`` after micro-batch ``last_batch``."""
-    return _read_or_empty(spark, f"{batch_dir(root, last_batch)}/{name}", schema)
+    """State table ``name`` after micro-batch ``last_batch``. Missing state raises:
+    to end the stream without it would lose what is open."""
+    return spark.read.schema(schema).parquet(f"{batch_dir(root, last_batch)}/{name}")
 
 
 _written: set[str] = set()  # state folders that this process made and still keeps
@@ -62,8 +85,8 @@ def write_state(df: DataFrame, root: str, name: str, batch_id: int) -> None:
     _written.add(batch_dir(root, batch_id))
     old = batch_dir(root, batch_id - 2)
     if old in _written:
-        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(old)
-        path.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        files, path = _file_system(df.sparkSession, old)
+        files.delete(path, True)
         _written.remove(old)
 
 
@@ -98,14 +121,23 @@ def batch_max(df: DataFrame, time_col: str, before: int | None) -> int | None:
     return before if m is None else max(before, m)
 
 
+def _batches_with(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Ids of the micro-batches that have a complete state table ``name``."""
+    files, where = _file_system(spark, f"{root.rstrip('/')}/batch=*/{name}/_SUCCESS")
+    ids = (int(found.getPath().getParent().getParent().getName().removeprefix("batch="))
+           for found in files.globStatus(where) or [])
+    return [i for i in ids if i < FINAL_BATCH]
+
+
 def last_committed_batch(spark: SparkSession, root: str) -> int | None:
     """Id of the last micro-batch whose greatest-time state was written."""
-    path = root.rstrip("/")
-    try:
-        df = spark.read.schema(MAX_SCHEMA).parquet(f"{path}/batch=*/max")
-    except AnalysisException:
-        return None
-    ids = (df.select(F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1)
-                     .cast("long").alias("b"))
-           .where(F.col("b") < FINAL_BATCH).agg(F.max("b")).first()[0])
-    return ids
+    return max(_batches_with(spark, root, "max"), default=None)
+
+
+def newest_state(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """State table ``name`` after the last micro-batch that wrote it."""
+    return latest_state(spark, root, name, schema, max(_batches_with(spark, root, name)))
+
+
+def schema_of(columns: str) -> T.StructType:
+    return T.StructType.fromDDL(columns)

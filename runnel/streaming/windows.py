@@ -33,7 +33,6 @@ class WindowSpec:
     id_col: str | None = "event_id"
     size_ms: int = 3000
     delay_ms: int = 1000
-    lateness_ms: int = 0
     all_move_watermark: bool = False  # also rows that join no window
     skip_null_values: bool = False
 
@@ -55,25 +54,20 @@ def mark_batch(batch: DataFrame, spec: WindowSpec, prior_max: int | None,
     return marked.withColumns({"window_end": window_end_ms(spec.time_col, spec.size_ms), "_joins": joins})
 
 
-def _closes_before(spec: WindowSpec) -> Column:
-    """Records are accepted while W is below the window's last millisecond
-    plus the allowed lateness."""
-    return F.col("window_end") - 1 + F.lit(spec.lateness_ms)
+def _closes_before() -> Column:
+    """Records are accepted while W is below the window's last millisecond."""
+    return F.col("window_end") - 1
 
 
 def _closed(spec: WindowSpec, max_ms: int | None) -> Column:
     """Windows no later record can enter, given the greatest time seen so far."""
     if max_ms is None:
         return F.lit(False)
-    return _closes_before(spec) <= F.lit(max_ms - spec.delay_ms)
+    return _closes_before() <= F.lit(max_ms - spec.delay_ms)
 
 
-def accepted(spec: WindowSpec) -> Column:
-    return F.col("W").isNull() | (F.col("W") < _closes_before(spec))
-
-
-def is_late(spec: WindowSpec) -> Column:
-    return F.coalesce(F.col("W") >= F.col("window_end") - 1, F.lit(False))
+def accepted() -> Column:
+    return F.col("W").isNull() | (F.col("W") < _closes_before())
 
 
 def _advance(batch: DataFrame, spec: WindowSpec, root: str, batch_id: int
@@ -113,7 +107,7 @@ def closed_window_totals(spec: WindowSpec, state_root: str, output_root: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marked, release, after = _advance(batch, spec, state_root, batch_id)
-        fresh = (marked.where(accepted(spec))
+        fresh = (marked.where(accepted())
                  .groupBy(F.col(spec.key).alias("user_id"), "window_end")
                  .agg(F.sum(_value(spec)).alias("total"), F.count(F.lit(1)).alias("rows"),
                       *[F.min(F.struct(*t.names).cast(t)).alias("first") for t in firsts]))
@@ -139,98 +133,6 @@ def flush_closed_window_totals(spark, state_root: str, output_root: str,
     st.write_output(opened, output_root, st.FINAL_BATCH)
 
 
-# -- every firing of a window with allowed lateness --------------------------------------
-
-FIRING_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("window_end", T.LongType()),
-    T.StructField("firing", T.IntegerType()), T.StructField("total", T.DoubleType()),
-    T.StructField("late", T.BooleanType())])
-
-FOLD_STATE = T.StructType([
-    T.StructField("user_id", T.StringType()), T.StructField("window_end", T.LongType()),
-    T.StructField("total", T.LongType()), T.StructField("emissions", T.IntegerType()),
-    T.StructField("has_rows", T.BooleanType())])
-
-
-def window_firings(spec: WindowSpec, state_root: str, output_root: str):
-    """``foreachBatch`` function: a window fires once when the watermark
-    reaches its last millisecond (if it holds records by then), and once more
-    for every late record it still accepts, each time with its running total.
-
-    Within one micro-batch all on-time records of a window arrive before its
-    first firing and all late ones after it (the watermark only grows), which
-    is what lets a micro-batch be handled as two aggregates and one running sum.
-    """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marked, release, after = _advance(batch, spec, state_root, batch_id)
-        w_end = None if after is None else after - spec.delay_ms
-        rows = (marked.where(accepted(spec))
-                .select(F.col(spec.key).alias("user_id"), "window_end",
-                        _value(spec).alias("v"), is_late(spec).alias("late"),
-                        *[F.col(c) for c in spec.order]))
-        on_time = (rows.where(~F.col("late")).groupBy("user_id", "window_end")
-                   .agg(F.sum("v").alias("nl_sum"), F.count(F.lit(1)).alias("nl_rows")))
-        before = st.previous_state(spark, state_root, "windows", batch_id, FOLD_STATE)
-        reached = F.lit(w_end).isNotNull() & (F.col("window_end") - 1 <= F.lit(w_end))
-        win = (before.join(on_time, ["user_id", "window_end"], "full")
-               .select("user_id", "window_end",
-                       (F.coalesce("total", F.lit(0)) + F.coalesce("nl_sum", F.lit(0)))
-                       .alias("base"),
-                       F.coalesce("emissions", F.lit(0)).alias("prior"),
-                       (F.coalesce("has_rows", F.lit(False))
-                        | (F.coalesce("nl_rows", F.lit(0)) > 0)).alias("had"))
-               .withColumn("fire_now", (F.col("prior") == 0) & F.col("had") & reached))
-        fired = win.where("fire_now").select(
-            "user_id", "window_end", F.lit(0).alias("firing"),
-            F.col("base").cast("double").alias("total"), F.lit(False).alias("late"))
-        w = Window.partitionBy("user_id", "window_end").orderBy(*spec.order)
-        late_rows = (rows.where("late")
-                     .withColumn("k", F.row_number().over(w) - 1)
-                     .withColumn("cum", F.sum("v").over(
-                         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-        late_fired = (late_rows.join(win, ["user_id", "window_end"], "left")
-                      .select("user_id", "window_end",
-                              (F.coalesce("prior", F.lit(0))
-                               + F.when(F.coalesce("fire_now", F.lit(False)), 1).otherwise(0)
-                               + F.col("k")).cast("int").alias("firing"),
-                              (F.coalesce("base", F.lit(0)) + F.col("cum")).cast("double")
-                              .alias("total"),
-                              F.lit(True).alias("late")))
-        st.write_output(fired.unionByName(late_fired), output_root, batch_id)
-
-        late_sums = (rows.where("late").groupBy("user_id", "window_end")
-                     .agg(F.sum("v").alias("l_sum"), F.count(F.lit(1)).alias("l_rows")))
-        expired = _closed(spec, after)
-        after_state = (win.join(late_sums, ["user_id", "window_end"], "full")
-                       .select("user_id", "window_end",
-                               (F.coalesce("base", F.lit(0)) + F.coalesce("l_sum", F.lit(0)))
-                               .cast("long").alias("total"),
-                               (F.coalesce("prior", F.lit(0))
-                                + F.when(F.coalesce("fire_now", F.lit(False)), 1).otherwise(0)
-                                + F.coalesce("l_rows", F.lit(0))).cast("int").alias("emissions"),
-                               (F.coalesce("had", F.lit(False))
-                                | (F.coalesce("l_rows", F.lit(0)) > 0)).alias("has_rows"))
-                       .where(~expired))
-        st.write_state(after_state, state_root, "windows", batch_id)
-        st.write_max(spark, state_root, batch_id, after)
-        release()
-    return process
-
-
-def flush_window_firings(spark, state_root: str, output_root: str) -> None:
-    """End of input: windows holding records that never fired fire once."""
-    last = st.last_committed_batch(spark, state_root)
-    if last is None:
-        return
-    final = st.latest_state(spark, state_root, "windows", FOLD_STATE, last)
-    st.write_output(
-        final.where((F.col("emissions") == 0) & F.col("has_rows")).select(
-            "user_id", "window_end", F.lit(0).alias("firing"),
-            F.col("total").cast("double").alias("total"), F.lit(False).alias("late")),
-        output_root, st.FINAL_BATCH)
-
-
 # -- running total emitted for every accepted record ------------------------------------
 
 RUNNING_STATE = T.StructType([
@@ -257,7 +159,7 @@ def running_window_totals(spec: WindowSpec, state_root: str, output_root: str,
         marked, release, after = _advance(batch, spec, state_root, batch_id)
         w = Window.partitionBy(spec.key, "window_end").orderBy(*spec.order)
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = (marked.where(accepted(spec))
+        rows = (marked.where(accepted())
                 .withColumn("_v", _value(spec))
                 .withColumn("_cum", F.sum("_v").over(upto))
                 .withColumn("_first", F.first(spec.time_col).over(upto)))

@@ -4,8 +4,7 @@ The messages are made up for the test."""
 import datetime as dt
 
 from multiset import same_rows
-from runnel.sources.broker import decode_kafka
-from runnel.streaming.broker_jobs import subscribed
+from runnel.sources.broker import decode_kafka, topic_matches
 
 KAFKA_SCHEMA = ("key binary, value binary, topic string, partition int, offset long, "
                 "timestamp timestamp")
@@ -20,9 +19,9 @@ def test_decode_and_subscribe(spark):
     msgs = decode_kafka(spark.createDataFrame(rows, KAFKA_SCHEMA))
     assert msgs.columns == ["topic", "kafka_partition", "kafka_offset", "msg_key", "value",
                             "msg_ts"]
-    one = subscribed(msgs, topic="login-raw").collect()
+    one = msgs.where(topic_matches(msgs.topic, "login-raw")).collect()
     assert [(r.msg_key, r.value) for r in one] == [("7", '{"userId":"7"}')]
-    pattern = subscribed(msgs, pattern="login-raw-[0-9]").collect()
+    pattern = msgs.where(topic_matches(msgs.topic, pattern="login-raw-[0-9]")).collect()
     assert same_rows([(r.topic, r.kafka_offset, r.value) for r in pattern],
                      [("login-raw-1", 5, None)])
 
@@ -41,7 +40,7 @@ def test_late_topics_and_lagging_partitions_land_whole(spark, scratch):
     for rows in batches:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
         run_until_caught_up(ingest_messages(spark.readStream.schema(schema).parquet(f"{scratch}/in"),
-                                            f"{scratch}/out", f"{scratch}/ckpt", pattern="[ab]",
+                                            f"{scratch}/out", f"{scratch}/ckpt",
                                             trigger={"availableNow": True}))
     got = sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == ["a01", "a02", "a03", "a15", "a16", "b00"]

@@ -10,9 +10,9 @@ import shutil
 import pytest
 
 from multiset import same_rows
-from runnel.streaming import feedback, login_jobs
-from runnel.streaming.alerts import Sequence
+from runnel.streaming import feedback, login_jobs, state
 from runnel.streaming.runner import UNTIL_CAUGHT_UP, run_until_caught_up
+from runnel.streaming.sequences import EventSequence
 
 # Stream times start in 2024: Spark's own watermark starts at 0 and is never negative.
 EPOCH_2024 = 1_704_067_200_000
@@ -51,6 +51,19 @@ def run_in_batches(spark, scratch, rows, schema, batches, start, stops=(0.5,)):
         run_until_caught_up(start(stream))
 
 
+def run_keyed(spark, scratch, rows, batches, job, lateness_ms=None, stops=(0.5,)):
+    """Stamp ``rows`` in micro-batches and run a keyed job on them, stopping both
+    at each of ``stops``; what it has written at the end of the input."""
+    def start(stream):
+        run_until_caught_up(login_jobs.stamp_logins(stream, scratch, UNTIL_CAUGHT_UP, lateness_ms))
+        return job()
+
+    run_in_batches(spark, scratch, rows, LOGIN_SCHEMA, batches, start, stops)
+    login_jobs.end_logins(spark, scratch)
+    run_until_caught_up(job())
+    return spark.read.parquet(f"{scratch}/out").collect()
+
+
 def watermarks(rows, keyed_only=False):
     best, out = None, []
     for r in rows:
@@ -91,14 +104,24 @@ def random_logins(seed, n=160):
     return login_rows(spec)
 
 
-@pytest.mark.parametrize("keyed", [True, False])
-def test_alert_stream_equals_model(spark, scratch, keyed):
+def test_unkeyed_alert_stream_equals_model(spark, scratch):
     rows = random_logins(3)
     run_in_batches(spark, scratch, rows, LOGIN_SCHEMA, 4,
-                   lambda s: login_jobs.fail_alerts_stream(s, scratch, keyed, UNTIL_CAUGHT_UP))
-    login_jobs.flush_fail_alerts(spark, scratch, keyed)
-    got = login_jobs.read_alerts(spark, scratch).collect()
-    assert same_rows(got, model_alerts(rows, keyed))
+                   lambda s: login_jobs.global_fail_alerts_stream(s, scratch, UNTIL_CAUGHT_UP))
+    login_jobs.flush_global_fail_alerts(spark, scratch)
+    got = login_jobs.read_global_fail_alerts(spark, scratch).collect()
+    assert same_rows(got, model_alerts(rows, False))
+
+
+@pytest.mark.parametrize("batches,stops", [(1, ()), (7, (0.3, 0.6)), (4, (0.25, 0.5, 0.75))])
+def test_keyed_alert_stream_equals_model(spark, scratch, batches, stops):
+    """The same alerts for any cut into micro-batches and stops, with repeated records."""
+    rows = random_logins(3)
+    rows[60:60] = rows[59:60]
+    rows[81:81] = rows[80:81]
+    got = run_keyed(spark, scratch, rows, batches,
+                    lambda: login_jobs.fail_alerts(spark, scratch, UNTIL_CAUGHT_UP), stops=stops)
+    assert same_rows(got, model_alerts(rows[:60] + rows[61:81] + rows[82:], True))
 
 
 # One key, one record per micro-batch: window [0, 3000) fires on time with 1,
@@ -107,16 +130,49 @@ LATENESS_ROWS = [("k", "fail", 1000, 1), ("k", "fail", 4200, 2), ("k", "fail", 2
                  ("k", "fail", 5200, 8), ("k", "fail", 2100, 16), ("k", "fail", 2200, 32)]
 
 
+def model_firings(rows):
+    """One record at a time: windows of 3 s, a delay and an allowed lateness of 1 s each."""
+    newest, windows, out = None, {}, []
+
+    def fire(key, late):
+        total, firings = windows[key]
+        out.append((*key, firings, float(total), late))
+        windows[key] = total, firings + 1
+
+    for r in (r for r in rows if r[1] is not None):
+        mark, end = None if newest is None else newest - 1000, r[4] - r[4] % 3000 + 3000
+        if mark is None or mark < end + 999:
+            total, firings = windows.get((r[1], end), (0, 0))
+            windows[r[1], end] = total + (r[5] or 0), firings
+            if mark is not None and mark >= end - 1:
+                fire((r[1], end), True)
+        newest = r[4] if newest is None else max(newest, r[4])
+        for key in [k for k, (_, firings) in windows.items() if not firings and newest - 1000 >= k[1] - 1]:
+            fire(key, False)
+    for key in [k for k, (_, firings) in windows.items() if not firings]:
+        fire(key, False)
+    return out
+
+
 def test_allowed_lateness_firings(spark, scratch):
-    rows = login_rows(LATENESS_ROWS)
-    run_in_batches(spark, scratch, rows, LOGIN_SCHEMA, 6,
-                   lambda s: login_jobs.window_fold_late_stream(s, scratch, UNTIL_CAUGHT_UP))
-    login_jobs.flush_window_fold_late(spark, scratch)
-    got = [(r.window_end - EPOCH_2024, r.firing, r.total, r.late)
-           for r in login_jobs.read_window_firings(spark, scratch).collect()]
+    """The stream stops between the two firings of one window."""
+    got = run_keyed(spark, scratch, login_rows(LATENESS_ROWS), 6,
+                    lambda: login_jobs.window_fold_late(spark, scratch, UNTIL_CAUGHT_UP), login_jobs.LATENESS_MS,
+                    stops=(0.34,))
+    got = [(r.window_end - EPOCH_2024, r.firing, r.total, r.late) for r in got]
     assert sorted(got) == [(3000, 0, 1.0, False), (3000, 1, 5.0, True), (6000, 0, 10.0, False)]
 
 
+@pytest.mark.parametrize("batches,stops", [(1, ()), (6, (0.2, 0.7))])
+def test_firings_equal_model(spark, scratch, batches, stops):
+    rows = random_logins(17)
+    want = model_firings(rows)
+    rows[54:54] = rows[53:54]  # a repeated record
+    got = run_keyed(spark, scratch, rows, batches,
+                    lambda: login_jobs.window_fold_late(spark, scratch, UNTIL_CAUGHT_UP), login_jobs.LATENESS_MS, stops)
+    assert any(late for *_, late in want) and same_rows(got, want)
+
+
 def test_closed_window_totals_and_per_record_totals(spark, scratch):
     rows = random_logins(11)
     wms = watermarks(rows, keyed_only=True)
@@ -187,30 +243,36 @@ def test_micro_batches_release_what_they_cache(spark, scratch):
     assert cached() == before
 
 
-def test_sequences_of_any_length_and_old_state(spark, scratch):
-    """A match may span micro-batches and a restart, and only state that a
-    restart can need is kept."""
+def test_sequences_of_any_length(spark, scratch):
+    """A match may span micro-batches and a restart."""
     rows = login_rows([("1", t, 400 * i, 1) for i, t in enumerate(
         ["fail", "fail", "success", "reset", "fail", "fail", "fail", "success"])])
-    sequences = [Sequence("one", ("reset",), 1000), Sequence("three", ("fail", "fail", "success"), 1000),
-                 Sequence("five", ("success", "reset", "fail", "fail", "fail"), 2000)]
-    run_in_batches(spark, scratch, rows, LOGIN_SCHEMA, 4, lambda s: login_jobs.sequence_alerts_stream(
-        s, sequences, scratch, UNTIL_CAUGHT_UP))
-    login_jobs.flush_sequence_alerts(spark, sequences, scratch)
-    got = [(r.pattern, r.first_event_id, r.last_event_id)
-           for r in login_jobs.read_sequence_alerts(spark, scratch).collect()]
-    assert sorted(got) == [("five", 3, 7), ("one", 4, 4), ("three", 1, 3), ("three", 6, 8)]
-    assert sorted(os.listdir(f"{scratch}/state")) == ["batch=0000000000000002", "batch=0000000000000003"]
+    sequences = [EventSequence("one", ("reset",), 1000), EventSequence("three", ("fail", "fail", "success"), 1000),
+                 EventSequence("five", ("success", "reset", "fail", "fail", "fail"), 2000)]
+    got = run_keyed(spark, scratch, rows, 4,
+                    lambda: login_jobs.sequence_alerts(spark, sequences, scratch, UNTIL_CAUGHT_UP))
+    assert sorted((r.pattern, r.first_event_id, r.last_event_id) for r in got) == [
+        ("five", 3, 7), ("one", 4, 4), ("three", 1, 3), ("three", 6, 8)]
+
+
+def test_old_state_goes_and_missing_state_is_an_error(spark, scratch):
+    rows = random_logins(9, n=40)
+    run_in_batches(spark, scratch, rows, LOGIN_SCHEMA, 4,
+                   lambda s: login_jobs.window_sum_stream(s, scratch, UNTIL_CAUGHT_UP))
+    kept = [state.batch_dir(f"{scratch}/state", i) for i in (2, 3)]
+    assert sorted(os.listdir(f"{scratch}/state")) == [os.path.basename(k) for k in kept]
+    shutil.rmtree(f"{kept[1]}/open")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        login_jobs.flush_window_sum(spark, scratch)
 
 
 def test_copies_across_batches_and_order(spark, scratch):
-    """A copy in the next micro-batch is dropped; going back in time is an error."""
-    rows = login_rows([("1", "fail", 0, 1), ("1", "fail", 10, 1), ("2", "fail", 20, 1)])
+    """A copy in the next micro-batch is dropped; records from before the last
+    arrival time count as arriving now, and their copies are dropped too."""
+    rows = login_rows([("1", "fail", 0, 1), ("1", "fail", 10, 1), ("2", "fail", 20, 1), ("2", "fail", 30, 1)])
     seen = []
     process = login_jobs.each_record_once(
         lambda batch, i: seen.append(sorted(r.event_id for r in batch.collect())), scratch)
-    process(spark.createDataFrame(rows[:2], LOGIN_SCHEMA), 0)
-    process(spark.createDataFrame(rows[1:], LOGIN_SCHEMA), 1)
-    assert seen == [[1, 2], [3]]
-    with pytest.raises(ValueError, match="arrived after"):
-        process(spark.createDataFrame(rows[:1], LOGIN_SCHEMA), 2)
+    for i, part in enumerate([rows[1:2], rows[1:2] + rows[3:], rows[:1], rows[:1] + rows[3:], rows[2:3]]):
+        process(spark.createDataFrame(part, LOGIN_SCHEMA), i)
+    assert seen == [[2], [4], [1], [], [3]]
