@@ -8,7 +8,7 @@ since gzip cannot be split).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,12 +17,12 @@ from runnel.functions.text import word_tokens
 LINE_SEP = "\n"
 PERSON_SCHEMA = T.StructType([T.StructField("name", T.StringType()),
                               T.StructField("age", T.IntegerType())])
-_PERSON_TEXT = T.StructType([T.StructField("name", T.StringType()),
-                             T.StructField("age", T.StringType()),
-                             T.StructField("_corrupt_record", T.StringType())])
 AGE_PATTERN = r"^[+-]?\d+\z"
 # Never equal to a field, so that an empty field reads as empty text, not null.
 _NO_NULL_TOKEN = "\u0000"
+# A CSV field: quoted, with quotes inside doubled, or plain.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+TWO_FIELDS = rf"^{_FIELD},{_FIELD}\z"
 
 
 def read_lines(spark: SparkSession, folder: str, recursive: bool = True,
@@ -38,6 +38,61 @@ def read_lines(spark: SparkSession, folder: str, recursive: bool = True,
     return reader.text(folder)
 
 
+def located_lines(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+    """Lines as ``value`` with their ``file``, the start of the file ``block``
+    that a task read them from, and a ``row`` number that rises within it."""
+    return read_lines(spark, folder, recursive).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"))
+
+
+def with_line_numbers(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, counted from 1 within its file, to ``some`` rows of the
+    ``located_lines`` that ``lines`` holds in full. Files are read in parallel;
+    what goes into a line's number is one count per earlier block of its file."""
+    blocks = lines.groupBy("file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) - F.col("lines")
+    return some.join(blocks.select("file", "block", "first", earlier.alias("earlier")), ["file", "block"]).withColumn(
+        "line_no", F.col("earlier") + F.col("row") - F.col("first") + 1).drop("first", "earlier")
+
+
+def parse_person(line: Column) -> Column:
+    """A ``name,age`` line, of which one trailing CR is not data, to
+    ``struct<line, name, age, problem>``. Quotes around a field are removed and
+    doubled ones inside read as one; spaces stay. The ``problem`` is ``fields``
+    if there aren't exactly two, also in an empty line or one with an open quote,
+    or ``age`` if that is no whole number that fits an int, else null."""
+    body = F.regexp_replace(line, r"\r\z", "")
+
+    def field(place: int) -> Column:
+        raw = F.regexp_extract(body, TWO_FIELDS, place)
+        return F.when(raw.startswith('"'), F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))).otherwise(raw)
+
+    age = F.when(field(2).rlike(AGE_PATTERN), field(2).try_cast("int"))
+    return F.struct(body.alias("line"), field(1).alias("name"), age.alias("age"),
+                    F.when(~body.rlike(TWO_FIELDS), "fields").when(age.isNull(), "age").alias("problem"))
+
+
+def rejected_people(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
+    """Lines of ``name,age`` files that ``read_people_csv`` can't load: ``file``,
+    ``line_no`` (the header is line 1), ``line`` and ``problem`` (see ``parse_person``)."""
+    lines = located_lines(spark, folder, recursive)
+    bad = lines.withColumn("person", parse_person(F.col("value"))).where("person.problem IS NOT NULL")
+    return with_line_numbers(bad, lines).where("line_no > 1").select(
+        "file", "line_no", "person.line", "person.problem")
+
+
+def read_people_csv(spark: SparkSession, folder: str, recursive: bool = True,
+                    quarantine_path: str | None = None) -> DataFrame:
+    """CSV files with the header line ``name,age`` into typed records. The
+    header itself has no valid age. Other lines that can't be loaded go to
+    ``quarantine_path`` (see ``rejected_people``)."""
+    if quarantine_path:
+        rejected_people(spark, folder, recursive).write.parquet(quarantine_path)
+    people = read_lines(spark, folder, recursive).select(parse_person(F.col("value")).alias("person"))
+    return people.where("person.problem IS NULL").select("person.name", "person.age")
+
+
 def word_histogram(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Occurrences of each upper-cased word token (``word``, ``count``); each
     task counts its own lines first, so the shuffle carries one row per word
@@ -58,37 +113,6 @@ def read_word_counts(spark: SparkSession, folder: str) -> DataFrame:
                         F.substring_index("value", " ", -1).cast("long").alias("count"))
 
 
-def read_people_csv(spark: SparkSession, folder: str, recursive: bool = True,
-                    quarantine_path: str | None = None) -> DataFrame:
-    """``name,age`` CSV files with a header line into typed records.
-
-    The schema is given, never inferred. A valid row has exactly two fields
-    and an age of an optional sign and digits that fits an int, with no
-    spaces; names are kept as written (enclosing quotes removed, a doubled
-    quote read as one, spaces kept). Invalid
-    rows go to ``quarantine_path`` with their file and raw text.
-    """
-    reader = (spark.read.schema(_PERSON_TEXT)
-              .option("header", "true").option("mode", "PERMISSIVE").option("escape", '"')
-              .option("columnNameOfCorruptRecord", "_corrupt_record")
-              .option("nullValue", _NO_NULL_TOKEN)
-              .option("ignoreLeadingWhiteSpace", "false")
-              .option("ignoreTrailingWhiteSpace", "false"))
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.csv(folder).select("*", F.col("_metadata.file_path").alias("file"))
-    age = F.when(F.col("age").rlike(AGE_PATTERN), F.col("age").try_cast("int"))
-    checked = raw.select("file", "name", "age", "_corrupt_record", age.alias("age_int"))
-    valid = F.col("_corrupt_record").isNull() & F.col("age_int").isNotNull()
-    if quarantine_path:
-        (checked.where(~valid)
-         .select("file", F.coalesce("_corrupt_record",
-                                    F.concat_ws(",", "name", "age")).alias("line"))
-         .write.parquet(quarantine_path))
-    return checked.where(valid).select(F.coalesce("name", F.lit("")).alias("name"),
-                                       F.col("age_int").alias("age"))
-
-
 def write_delimited(df: DataFrame, folder: str, sep: str = "|",
                     sort_by: list[str] | None = None) -> None:
     """Headerless delimited files, one per task, each sorted by ``sort_by``

@@ -58,7 +58,32 @@ def test_people_csv_valid_rows_and_quarantine(spark, scratch):
     got = files.read_people_csv(spark, f"{scratch}/people", quarantine_path=q).collect()
     assert same_rows(got, [("Holt, Ximena", 59), ("Ana Brenn", 43), (" Padded ", 7),
                            ("neg", -4), ("", 5), ('quote "q"', 30), ("Zed", 1)])
-    assert spark.read.parquet(q).count() == 6
+    assert sorted((r.line_no, r.line) for r in spark.read.parquet(q).collect()) == [
+        (5, "bad age, 42"), (6, "blank,"), (7, "word,x"), (8, "only-one"), (9, "three,1,2"), (12, "huge,99999999999")]
+
+
+def test_rejected_lines_have_their_numbers(spark, scratch):
+    """Also in a file that several tasks read."""
+    lines = ["name,age", "Ada,1", "", "Bo, 2", "open,\"3", "\"open,4", "", "one", "a,b,c", "Cy,5", "\"x, y\",z", "Ed,",
+             "Fy,99999999999", "\"q\"\"\",6", "Gus,\"7\""] + ["Someone with a long name,8", "none"] * 40
+    write(f"{scratch}/people/a/long.csv", "".join(f"{x}\r\n" for x in lines).encode())
+    write(f"{scratch}/people/short.csv", b"name,age\n\nZed,1")
+    write(f"{scratch}/people/empty.csv", b"")
+    bad = {3: "fields", 4: "age", 5: "fields", 6: "fields", 7: "fields", 8: "fields", 9: "fields", 11: "age", 12: "age",
+           13: "age", **{i: "fields" for i in range(17, 96, 2)}}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        lines_read = files.located_lines(spark, f"{scratch}/people")
+        assert lines_read.select("file", "block").distinct().count() > 5
+        got = [(os.path.basename(r.file), r.line_no, r.line, r.problem)
+               for r in files.rejected_people(spark, f"{scratch}/people").collect()]
+        loaded = [r.name for r in files.read_people_csv(spark, f"{scratch}/people").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(got) == sorted([("long.csv", i, lines[i - 1], p) for i, p in bad.items()] + [("short.csv", 2, "", "fields")])
+    assert sorted(loaded) == sorted(["Ada", "Cy", 'q"', "Gus", "Zed"] + ["Someone with a long name"] * 40)
 
 
 def test_pipe_round_trip_and_comma_read_fails(spark, scratch):
