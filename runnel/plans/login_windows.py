@@ -8,6 +8,7 @@ once and attempts of unknown accounts (null ``user_id``) are left out.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,10 +94,10 @@ def login_window_average_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # (total, rows) of cnt: the windowed average as a user-defined mergeable aggregate.
 SUM_AND_COUNT = Accumulator(
-    create=lambda: (0, 0),
-    add=lambda acc, rows: (acc[0] + int(rows["cnt"].sum()), acc[1] + len(rows)),
-    merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
-    result=lambda acc: {"rows": acc[1], "total": acc[0], "average": acc[0] / acc[1]})
+    "total long, rows long",
+    create=lambda attempts: pd.DataFrame({"total": attempts["cnt"].astype("int64"), "rows": 1}),
+    merge=lambda a, b: a + b,
+    result=lambda acc: acc.assign(average=acc["total"] / acc["rows"])[["rows", "total", "average"]])
 
 
 def login_window_average_two_phase(spark: SparkSession, data_dir: str) -> DataFrame:

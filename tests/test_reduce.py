@@ -1,16 +1,17 @@
 """User-written group reductions against built-in Spark aggregates."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from multiset import same_rows
 from runnel.operators.reduce import (Accumulator, drop_repeats_in_order, mergeable_aggregate,
                                      reduce_groups)
 
-MAX_AND_COUNT = Accumulator(create=lambda: (None, 0),
-                            add=lambda a, rows: (max([x for x in [a[0], rows["v"].max()]
-                                                      if x is not None]), a[1] + len(rows)),
-                            merge=lambda a, b: (max(a[0], b[0]), a[1] + b[1]),
-                            result=lambda a: {"top": a[0], "n": a[1]})
+MAX_AND_COUNT = Accumulator(
+    "top long, n long", create=lambda rows: pd.DataFrame({"top": rows["v"], "n": 1}),
+    merge=lambda a, b: pd.DataFrame({"top": np.maximum(a["top"], b["top"]), "n": a["n"] + b["n"]}),
+    result=lambda a: a)
 
 
 def test_mergeable_aggregate_equals_builtin_with_a_hot_key(spark):
@@ -35,11 +36,20 @@ def test_drop_repeats_in_order_keeps_distinct_pairs(spark):
                                      ("Fen", None)])
 
 
-def test_null_keys_are_a_group(spark, monkeypatch):
+def test_null_keys_small_batches_and_few_calls(spark, monkeypatch):
     from runnel.operators import reduce as r
-    monkeypatch.setattr(r, "HELD_GROUPS", 2)
-    df = spark.createDataFrame([("x", 1), (None, 2), ("y", 3), (None, 4)], "k string, v long")
-    total = r.Accumulator(create=lambda: 0, add=lambda a, rows: a + int(rows["v"].sum()),
-                          merge=lambda a, b: a + b, result=lambda a: {"total": a})
-    out = r.mergeable_aggregate(df, ["k"], ["v"], total, "total long")
-    assert same_rows(out.collect(), [("x", 1), (None, 6), ("y", 3)])
+    monkeypatch.setattr(r, "HELD_ROWS", 2)
+    rows = [("x", 1), (None, 2), ("y", 3), (None, 4), ("y", 5), ("y", 6)]
+    df = spark.createDataFrame(rows, "k string, v long")
+    total = r.Accumulator("total long", create=lambda rows: rows.rename(columns={"v": "total"}),
+                          merge=lambda a, b: a + b, result=lambda a: a)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        assert same_rows(r.mergeable_aggregate(df, ["k"], ["v"], total, "total long").collect(),
+                         [("x", 1), (None, 6), ("y", 14)])
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    calls = []
+    table = pd.DataFrame({"k": [i % 1000 for i in range(8000)], "total": 1})
+    merged = r.merge_by_key(table, ["k"], lambda a, b: calls.append(1) or a + b)
+    assert len(calls) == 3 and merged["total"].tolist() == [8] * 1000
