@@ -41,8 +41,9 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("first_event_id", T.LongType()), T.StructField("second_event_id", T.LongType()),
     T.StructField("first_ms", T.LongType()), T.StructField("second_ms", T.LongType())])
 
-#: Finds matches among candidate records, given the time up to which records are final.
-Matcher = Callable[[DataFrame, int | None], DataFrame]
+#: Finds matches among candidate records, given the time up to which records are
+#: final and a list for what it caches until they are written.
+Matcher = Callable[[DataFrame, int | None, list | None], DataFrame]
 
 
 def _newly_final(record: Column, final_upto: int | None) -> Column:
@@ -53,10 +54,11 @@ def _newly_final(record: Column, final_upto: int | None) -> Column:
 
 def fail_pairs(within_ms: int = 1000) -> Matcher:
     """Two adjacent failures."""
-    def match(candidates: DataFrame, final_upto: int | None) -> DataFrame:
+    def match(candidates: DataFrame, final_upto: int | None, held: list | None) -> DataFrame:
         fail = is_type("fail")
         pairs = match_sequence(candidates, [("first", fail), ("second", fail)], within_ms,
-                               fields=PENDING_SCHEMA.names, drop_repeated_ids=False)
+                               fields=PENDING_SCHEMA.names, drop_repeated_ids=False,
+                               partitions=slices_for(candidates), held=held)
         first, second = F.col("first"), F.col("second")
         return pairs.where(_newly_final(second, final_upto)).select(
             second["user_id"].alias("user_id"),
@@ -78,20 +80,19 @@ def final_matches(match: Matcher, within_ms: int, state_root: str, output_root:
                                    partitions=slices_for(batch), id_col="event_id",
                                    initial_max=before, held=held).persist()
         after = st.batch_max(marked, "event_ms", before)
-        for df in held:
-            df.unpersist()
         fresh = marked.where(F.col("W").isNull() | (F.col("event_ms") > F.col("W")))
         fresh = fresh.select(*RECORD, F.lit(False).alias("was_final"))
         pending = st.previous_state(spark, state_root, "pending", batch_id, PENDING_SCHEMA)
         candidates = pending.unionByName(fresh)
         if after is not None:
             final_upto = after - delay_ms
-            st.write_output(match(candidates, final_upto), output_root, batch_id)
+            st.write_output(match(candidates, final_upto, held), output_root, batch_id)
             candidates = (candidates.where(F.col("event_ms") > F.lit(final_upto - within_ms))
                           .withColumn("was_final", F.col("event_ms") <= F.lit(final_upto)))
         st.write_state(candidates, state_root, "pending", batch_id)
         st.write_max(spark, state_root, batch_id, after)
-        marked.unpersist()
+        for df in [marked, *held]:
+            df.unpersist()
     return process
 
 
@@ -101,4 +102,4 @@ def flush_matches(spark: SparkSession, match: Matcher, state_root: str, output_r
     if last is None:
         return
     pending = st.latest_state(spark, state_root, "pending", PENDING_SCHEMA, last)
-    st.write_output(match(pending, None), output_root, st.FINAL_BATCH)
+    st.write_output(match(pending, None, None), output_root, st.FINAL_BATCH)

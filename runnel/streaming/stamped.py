@@ -14,15 +14,12 @@ own watermark has passed. Clocks are shifted into the future, because Spark's
 watermark starts at the epoch. The last row of a micro-batch has no key and
 only tells the clock, for the keys that had no record.
 
-A micro-batch is written to a hidden folder that gets its name once complete. A
-micro-batch that is repeated after a failure finds it there and writes nothing,
-so readers see each record once. This needs a file system that renames folders
-at once, such as HDFS or a local disk.
+Keyed jobs see a micro-batch once it is complete, and one that is repeated after a
+failure changes nothing (see ``runnel.streaming.state.publish``).
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,9 +88,7 @@ def stamp_batches(folder: str, state_root: str, fields: str, key: str, order: Se
         if after is not None:
             rows = rows.union(_tick(spark, fields, after - delay_ms + SHIFT_MS))
         st.write_max(spark, state_root, batch_id, after)
-        hidden = f"{folder}/_writing-{uuid.uuid4().hex}"
-        rows.write.parquet(hidden)
-        st.rename(spark, hidden, target)
+        st.publish(rows, target)
         for df in held:
             df.unpersist()
     return stamp
@@ -101,11 +96,7 @@ def stamp_batches(folder: str, state_root: str, fields: str, key: str, order: Se
 
 def end_of_input(spark: SparkSession, folder: str, fields: str) -> None:
     """Tell the keyed jobs that nothing more will come: every timer fires."""
-    target = st.batch_dir(folder, st.FINAL_BATCH)
-    if not st.exists(spark, target):
-        hidden = f"{folder}/_writing-{uuid.uuid4().hex}"
-        _tick(spark, fields, LAST_CLOCK_MS).write.parquet(hidden)
-        st.rename(spark, hidden, target)
+    st.publish(_tick(spark, fields, LAST_CLOCK_MS), st.batch_dir(folder, st.FINAL_BATCH))
 
 
 def stamped_stream(spark: SparkSession, folder: str, fields: str) -> DataFrame:

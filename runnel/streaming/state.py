@@ -9,15 +9,16 @@ a batch DataFrame inside ``foreachBatch`` and keep their own state:
   (open windows, pending records, the greatest event time so far);
 * ``<output>/batch=<id>/`` holds what micro-batch ``id`` emitted.
 
-Both are written with ``overwrite`` for exactly that batch id, so when Spark
-re-runs an unfinished micro-batch after a restart (same id, same input, read
-from the query's checkpoint) it replaces its own earlier attempt: outputs are
-neither lost nor repeated. Micro-batch ``id`` reads the state of ``id - 1``,
+When Spark re-runs an unfinished micro-batch after a restart (same id, same input,
+read from the query's checkpoint), it replaces the state of its own earlier attempt
+and leaves a finished output as it is: outputs are neither lost nor repeated. Micro-batch ``id`` reads the state of ``id - 1``,
 which Spark committed before starting ``id``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +91,26 @@ def write_state(df: DataFrame, root: str, name: str, batch_id: int) -> None:
         _written.remove(old)
 
 
+def publish(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as ``folder``, which readers see only once it is complete.
+    If it is there already, nothing is written. The folder is written under a
+    hidden name and renamed, so the file system has to rename folders at once,
+    as HDFS and local disks do."""
+    spark = df.sparkSession
+    if not exists(spark, folder):
+        hidden = f"{folder.rpartition('/')[0]}/_writing-{uuid.uuid4().hex}"
+        df.write.parquet(hidden)
+        rename(spark, hidden, folder)
+
+
 def write_output(df: DataFrame, root: str, batch_id: int) -> None:
-    """Emit this micro-batch's results; replaces an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_dir(root, batch_id))
+    """Emit this micro-batch's results. A micro-batch that runs again after a
+    failure has the same results, so those that are there stay, and readers see
+    each row once at any time. What a flush emits is replaced by a later flush."""
+    if batch_id == FINAL_BATCH:
+        df.write.mode("overwrite").parquet(batch_dir(root, batch_id))
+    else:
+        publish(df, batch_dir(root, batch_id))
 
 
 def read_output(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
