@@ -5,7 +5,7 @@ join. Outer joins only allow strategies that build on the side whose unmatched
 rows are not kept (``hinted_join`` refuses the others instead of letting Spark
 silently plan something else).
 
-Broadcasting needs a size bound: ``broadcast_lookup`` counts the side to copy and
+Broadcasting needs a size bound: ``broadcast_lookup`` measures the side to copy and
 refuses one over the bound. Joins without a stated method are plain joins, which
 the optimizer plans by size and adaptive execution splits where a key is frequent.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 JOIN_TYPES = ("inner", "left", "right", "full")
 STRATEGIES = ("broadcast_left", "broadcast_right", "hash_left", "hash_right", "sort_merge")
@@ -27,10 +28,7 @@ ALLOWED_STRATEGIES = {
     "full": {"sort_merge"},
 }
 
-_HINTS = {"broadcast": "broadcast", "hash": "shuffle_hash"}
-
-# Narrow lookup rows: well under a gigabyte at this bound.
-MAX_BROADCAST_ROWS = 5_000_000
+MAX_BROADCAST_BYTES = 1 << 30
 
 
 def strategy_allowed(how: str, strategy: str) -> bool:
@@ -52,16 +50,25 @@ def hinted_join(left: DataFrame, right: DataFrame, on: str | list[str] | Column,
     if strategy == "sort_merge":
         return left.hint("merge").join(right, on, how)
     kind, side = strategy.split("_")
-    hint = _HINTS[kind]
-    if side == "left":
-        return left.hint(hint).join(right, on, how)
-    return left.join(right.hint(hint), on, how)
+    built = broadcast_lookup if kind == "broadcast" else lambda df: df.hint("shuffle_hash")
+    return built(left).join(right, on, how) if side == "left" else left.join(built(right), on, how)
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """About what a row of ``df`` takes in memory: its texts and binaries by
+    their length, nested columns by that of their JSON form, others 8 bytes."""
+    def size(column: Column, kind: T.DataType) -> Column:
+        if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+            return F.octet_length(F.to_json(F.struct(column)))
+        return F.octet_length(column) if isinstance(kind, (T.StringType, T.BinaryType)) else F.lit(0)
+    sizes = [F.coalesce(size(df[f"`{f.name}`"], f.dataType), F.lit(0)) for f in df.schema]
+    return sum(sizes, F.lit(8 * len(sizes))).cast("long")
 
 
-def broadcast_lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast. A side over ``max_rows`` rows does not fit
-    every task; that is an error, not another join method."""
-    rows = df.count()
-    if rows > max_rows:
-        raise ValueError(f"{rows} rows are too many to broadcast; at most {max_rows} are allowed")
+def broadcast_lookup(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` marked for broadcast. A side over ``max_bytes`` does not fit every
+    task; that is an error, not another join method."""
+    size = df.agg(F.sum(row_bytes(df))).first()[0] or 0
+    if size > max_bytes:
+        raise ValueError(f"{size} bytes are too many to broadcast; at most {max_bytes} are allowed")
     return F.broadcast(df)

@@ -198,16 +198,26 @@ def test_closed_window_totals_and_per_record_totals(spark, scratch):
 
 
 def test_feedback_loop_and_round_limit(spark, scratch):
+    """Quick rows leave while a slow one is still in the loop, also over a restart."""
     schema = "value_id long, value long"
     rows = [(i, v) for i, v in enumerate([0, 1, 5, -2, None, 40])]
+    start = lambda trigger, limit=1000: feedback.countdown_stream(
+        spark.readStream.schema(schema).parquet(f"{scratch}/source"), scratch, trigger, limit)
     run_in_batches(spark, scratch, rows, schema, 2,
                    lambda s: feedback.countdown_stream(s, scratch, UNTIL_CAUGHT_UP))
-    assert same_rows(feedback.read_countdown(spark, scratch).collect(),
-                     [(0, -1, 1), (1, 0, 1), (2, 0, 5), (3, -3, 1), (5, 0, 40)])
-    process = feedback.feedback_loop(lambda v: v - 1, lambda v: v > 0,
-                                     os.path.join(scratch, "limited"), max_rounds=3)
-    with pytest.raises(feedback.FeedbackLimitExceeded):
-        process(spark.createDataFrame([(1, 5)], schema), 0)
+    quick = [(0, -1, 1), (1, 0, 1), (2, 0, 5), (3, -3, 1)]
+    assert same_rows(feedback.read_countdown(spark, scratch).collect(), quick)
+    with pytest.raises(Exception, match="after 20 rounds"):
+        feedback.run_until_loop_is_empty(lambda trigger: start(trigger, 20))
+
+
+def test_feedback_loop_goes_on_after_a_stop(spark, scratch):
+    schema = "value_id long, value long"
+    run_in_batches(spark, scratch, [(1, 40), (2, 3)], schema, 2,
+                   lambda s: feedback.countdown_stream(s, scratch, UNTIL_CAUGHT_UP))
+    feedback.run_until_loop_is_empty(lambda trigger: feedback.countdown_stream(
+        spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/source"), scratch, trigger))
+    assert same_rows(feedback.read_countdown(spark, scratch).collect(), [(1, 0, 40), (2, 0, 3)])
 
 
 def test_native_lateness_admits_what_spark_watermark_allows(spark, scratch):
