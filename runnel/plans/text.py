@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runnel.functions.text import word_tokens
 from runnel.tables import read_table
 
 LOG_PREFIX = "logs/"
+KEYWORDS = 10
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,25 @@ def word_tag_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct("token").alias("words")))
 
 
+def text_file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that mark each log file: frequent in it, found in few other
+    files. A word scores its occurrences times the logarithm of how many times
+    rarer it is than files are.
+
+    Only one row per file and word is ranked; Spark keeps ten per file and task
+    before it brings a file's words together."""
+    lines = log_lines(spark, data_dir)
+    per_file = (lines.select("path", F.explode(word_tokens("line")).alias("word"))
+                .groupBy("path", "word").agg(F.count(F.lit(1)).alias("count")))
+    spread = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = lines.agg(F.count_distinct("path").alias("all_files"))
+    scored = per_file.join(spread, "word").join(F.broadcast(all_files)).withColumn(
+        "score", F.round(F.col("count") * F.log(F.col("all_files") / F.col("files")), 6))
+    best_first = Window.partitionBy("path").orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= KEYWORDS)
+            .select("path", "rank", "word", "count", "files", "score"))
+
+
 # DuckDB statements of the same results; DuckDB's upper() keeps ß, so it is
 # spelled out first.
 _TOKENS = """
@@ -60,3 +80,12 @@ SELECT lower(g.category) AS category, count(*) AS occurrences, count(DISTINCT t.
 FROM t JOIN word_tags g ON t.token = upper(replace(trim(g.word), 'ß', 'SS'))
 GROUP BY lower(g.category)
 """
+
+FILE_KEYWORDS_SQL = _TOKENS + """,
+c AS (SELECT path, token AS word, count(*) AS count FROM t GROUP BY path, token),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM c),
+r AS (SELECT *, round(count * ln((SELECT count(DISTINCT path) FROM l) / files), 6) AS score FROM s)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, count, files, score
+FROM r QUALIFY row_number() OVER (PARTITION BY path ORDER BY score DESC, word) <= 10
+"""

@@ -94,9 +94,14 @@ def stamp_batches(folder: str, state_root: str, fields: str, key: str, order: Se
     return stamp
 
 
-def end_of_input(spark: SparkSession, folder: str, fields: str) -> None:
-    """Tell the keyed jobs that nothing more will come: every timer fires."""
-    st.publish(_tick(spark, fields, LAST_CLOCK_MS), st.batch_dir(folder, st.FINAL_BATCH))
+def end_of_input(spark: SparkSession, folder: str, fields: str, state_root: str | None = None) -> None:
+    """Tell the keyed jobs that nothing more will come: every timer fires. Given
+    the ``state_root`` of ``stamp_batches``, time ends with the greatest event time
+    instead, so that only timers up to it fire."""
+    clock = LAST_CLOCK_MS
+    if state_root:
+        clock = SHIFT_MS + (st.newest_state(spark, state_root, "max", st.MAX_SCHEMA).first()["max_ms"] or 0)
+    st.publish(_tick(spark, fields, clock), st.batch_dir(folder, st.FINAL_BATCH))
 
 
 def stamped_stream(spark: SparkSession, folder: str, fields: str) -> DataFrame:

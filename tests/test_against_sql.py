@@ -52,6 +52,7 @@ CASES = [
     (broker.broker_offsets_snapshot, broker.OFFSETS_SNAPSHOT_SQL),
     (text.text_tokens, text.TEXT_TOKENS_SQL),
     (text.word_tag_category_totals, text.CATEGORY_TOTALS_SQL),
+    (text.text_file_keywords, text.FILE_KEYWORDS_SQL),
 ]
 
 
