@@ -7,12 +7,15 @@ in any of twelve sketches are candidates. Alignment verifies them: the longest
 common sequence of five-word runs within a band around the diagonal, over all
 runs of both, has to reach 0.8.
 
-Texts that agree in a sketch are first compared with the least of them. A group
-whose texts are in one class by then is settled, so a large group of copies does
-not lead to all its pairs. In other groups of up to 32 texts, all pairs that may
-still join two classes are compared. Texts of larger ones, as of a frequent
-passage, are compared where they share one of their rarest runs: two texts that
-are similar enough always do, whatever else they have in common with others.
+Texts that agree in a sketch form a group. Every text of a group is compared with
+one other, its centre; those that are linked become a class. Then the next text
+is the centre, for groups that still hold several classes. So a round has as many
+pairs as the groups have texts, and a large group of copies is done after one.
+
+Many texts with the same passage agree in sketches without being alike. After the
+first round, the texts of groups that are not settled are sketched again, now from
+draws that favour rare runs. There a common passage hardly counts, and similar
+texts still meet. Their rounds end when one finds no more links.
 """
 
 from __future__ import annotations
@@ -34,10 +37,12 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 MINIMA = 3
-SMALL_GROUP = 32
+RARE_SKETCHES = 40
+RARE_MINIMA = 2
+LEAST_ROUNDS = 3        # of the groups by rare runs
 COUNTERS = 20           # bits of a run's hash that choose its counter
 COUNTER_PARTS = 16      # in which counters are added up
-SEEDS = powers(0xD1342543DE82EF95, SKETCHES + 1)[1:, None]
+SEEDS = powers(0xD1342543DE82EF95, SKETCHES + RARE_SKETCHES + 1)[1:, None]
 
 
 def occurrences(values: np.ndarray) -> np.ndarray:
@@ -51,17 +56,21 @@ def occurrences(values: np.ndarray) -> np.ndarray:
     return count
 
 
-def order_sketches(runs: np.ndarray) -> np.ndarray:
-    """One 64-bit value per sketch; none for a text without words."""
+def order_sketches(runs: np.ndarray, seeds: np.ndarray = SEEDS[:SKETCHES], minima: int = MINIMA,
+                   frequency: np.ndarray | None = None) -> np.ndarray:
+    """One 64-bit value per seed; none for a text without words. With the
+    ``frequency`` of every run, a run's chance to be drawn falls with it."""
     if not len(runs):
         return np.empty(0, dtype=np.int64)
     labelled = mixed(runs + occurrences(runs) * np.uint64(0x9E3779B97F4A7C15))
-    draws = mixed(labelled ^ SEEDS)
-    if len(runs) > MINIMA:
-        chosen = np.sort(np.argpartition(draws, MINIMA, axis=1)[:, :MINIMA], axis=1)
+    draws = mixed(labelled ^ seeds)
+    if frequency is not None:
+        draws = -np.log(((draws >> np.uint64(11)) + 0.5) * 2.0 ** -53) * frequency
+    if len(runs) > minima:
+        chosen = np.sort(np.argpartition(draws, minima, axis=1)[:, :minima], axis=1)
     else:
-        chosen = np.broadcast_to(np.arange(len(runs)), (SKETCHES, len(runs)))
-    total = SEEDS[:, 0].copy()
+        chosen = np.broadcast_to(np.arange(len(runs)), (len(seeds), len(runs)))
+    total = seeds[:, 0].copy()
     for column in chosen.T:
         total = mixed(total + labelled[column])
     return total.view(np.int64)
@@ -133,20 +142,10 @@ def verified_links(pairs: DataFrame, runs: DataFrame) -> DataFrame:
             .mapInArrow(verify, f"doc {kind}, center {kind}, similar boolean"))
 
 
-def several_classes(rows: DataFrame, group: str) -> DataFrame:
-    """Groups of rows with more than one ``component``."""
-    return rows.groupBy(group).agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low != high").select(group)
-
-
-def rare_runs(texts: DataFrame) -> DataFrame:
-    """The rarest runs of every text (``doc``, ``component``, ``runs``), so many
-    that two similar texts have one in common.
-
-    ``leading`` marks those that suffice for the shorter of the two. Shared
-    counters of the runs' hashes tell how rare a run is; as the order is one for
-    all texts, a counter that several runs use costs time but no pair.
-    """
+def rare_sketches(texts: DataFrame) -> DataFrame:
+    """``doc`` and ``sketches`` of ``texts`` (``doc``, ``runs``), drawn mostly from
+    their rarest runs. How often a run occurs among them is counted by hash, in
+    counters that several runs may share."""
     def count(batches):
         total = np.zeros(1 << COUNTERS, dtype=np.int64)
         for batch in batches:
@@ -172,30 +171,26 @@ def rare_runs(texts: DataFrame) -> DataFrame:
     total = total.ravel()
     shared = texts.sparkSession.sparkContext.broadcast(total)
 
-    def choose(batches):
+    def sketch(batches):
         for batch in batches:
-            owner, size, run, leading = [], [], [], []
-            for i, text in enumerate(utf8(batch.column(2))):
+            sketches = []
+            for text in utf8(batch.column(1)):
                 runs = np.frombuffer(text, dtype=np.uint32)
-                n = len(runs)
-                labelled = mixed((runs.astype(np.uint64) << np.uint64(32)) + occurrences(runs))
-                order = np.lexsort((labelled, shared.value[runs >> np.uint32(32 - COUNTERS)]))
-                # Of n runs, a longer text shares 8/9 at least and a shorter one 4/5.
-                some = n - (4 * n + 4) // 5 + 1
-                owner.append(np.full(some, i))
-                size.append(np.full(some, n))
-                run.append(labelled[order[:some]].view(np.int64))
-                leading.append(np.arange(some) < n - (8 * n + 8) // 9 + 1)
-            if owner:
-                rows = pa.array(np.concatenate(owner))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows),
-                     *(pa.array(np.concatenate(c)) for c in (size, run, leading))],
-                    names=["doc", "component", "size", "run", "leading"])
+                frequency = shared.value[runs >> np.uint32(32 - COUNTERS)]
+                sketches.append(order_sketches(runs.astype(np.uint64), SEEDS[SKETCHES:], RARE_MINIMA, frequency).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())],
+                                             names=["doc", "sketches"])
 
     kind = texts.schema["doc"].dataType.simpleString()
-    return texts.select("doc", "component", "runs").mapInArrow(
-        choose, f"doc {kind}, component {kind}, size long, run long, leading boolean")
+    return texts.select("doc", "runs").mapInArrow(sketch, f"doc {kind}, sketches binary")
+
+
+def groups_of(sketched: DataFrame, sketches: int) -> DataFrame:
+    """``group`` and ``doc`` for every sketch of every text."""
+    numbers = F.transform(F.sequence(F.lit(0), F.lit(sketches - 1)), lambda i: F.conv(
+        F.hex(F.substring("sketches", i * 8 + 1, F.lit(8))), 16, -10).cast("long"))
+    return sketched.select("doc", F.posexplode(numbers).alias("sketch", "value")).select(
+        "doc", F.xxhash64("sketch", "value").alias("group"))
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -216,46 +211,44 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     sketched = stored(sketch_documents(docs, key, text).withColumnRenamed(key, "doc"), "sketches")
     worded = sketched.where("octet_length(runs) > 0 and doc is not null")
     texts = stored(worded.groupBy("digest").agg(F.min("doc").alias("doc")), "texts")
-    numbers = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda i: F.conv(
-        F.hex(F.substring("sketches", i * 8 + 1, F.lit(8))), 16, -10).cast("long"))
     runs = worded.select("doc", "runs")
-    rows = texts.join(worded.select("doc", "sketches"), "doc").select(
-        "doc", F.posexplode(numbers).alias("sketch", "value")).select(
-        "doc", F.xxhash64("sketch", "value").alias("group"))
-    groups = rows.groupBy("group").agg(F.min("doc").alias("center"), F.count("*").alias("n"))
-    near = stored(rows.join(groups.where("n > 1"), "group"), "candidates")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        return stored(verified_links(pairs.distinct(), runs).where("similar").select(
+    def compare(groups: DataFrame, parts: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Links between the texts of groups and their centres, the least ids, and
+        the groups without them. Groups of one class are left out."""
+        if parts is None:
+            classed = groups.withColumn("component", F.col("doc"))
+        else:
+            classed = groups.join(parts, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        centres = classed.groupBy("group").agg(
+            F.min(F.struct("doc", "component")).alias("centre"), F.min("component").alias("low"),
+            F.max("component").alias("high")).where("low != high").select("group", "centre")
+        open_ = stored(classed.join(centres, "group").where("doc != centre.doc"), "groups")
+        pairs = open_.where("component != centre.component").select("doc", F.col("centre.doc").alias("center"))
+        links = stored(verified_links(pairs.distinct(), runs).where("similar").select(
             F.least("doc", "center").alias("a"), F.greatest("doc", "center").alias("b")), "links")
-
-    links = similar(near.where("doc != center").select("doc", "center"))
-    parts = connected_components(links.distinct()).withColumnRenamed("node", "doc")
-    classed = near.where("n > 2").join(parts, "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc"))
-    unsettled = stored(classed.join(several_classes(classed, "group"), "group"), "unsettled")
-
-    small = unsettled.where(F.col("n") <= SMALL_GROUP).where("doc != center").select(
-        "group", "doc", "component")
-    a, b = small.alias("a"), small.alias("b")
-    pairs = a.join(b, F.expr("a.group = b.group and a.doc < b.doc and a.component != b.component"))
-    large = unsettled.where(F.col("n") > SMALL_GROUP).select("doc", "component").distinct()
-    rare = stored(rare_runs(stored(large.join(runs, "doc"), "large-groups")), "rare-runs")
-    # The shortest text with a run is like most others, which joins large classes without all their pairs.
-    shortest = rare.groupBy("run").agg(F.min(F.struct("size", "doc", "component")).alias("first"))
-    links = links.union(similar(rare.join(shortest, "run").where("component != first.component").select(
-        "doc", F.col("first.doc").alias("center"))))
-    parts = connected_components(links.distinct()).withColumnRenamed("node", "doc")
-    rare = rare.drop("component").join(parts, "doc", "left").withColumn(
-        "component", F.coalesce("component", "doc"))
-    rare = rare.join(several_classes(rare, "run"), "run")
-    c, d = rare.where("leading").alias("a"), rare.alias("b")
-    more = c.join(d, F.expr("a.run = b.run and a.doc != b.doc and a.component != b.component and "
-                            f"a.size <= b.size and a.size >= {SIMILARITY} * b.size"))
-    links = links.union(similar(pairs.select(
-        F.col("a.doc").alias("doc"), F.col("b.doc").alias("center")).union(more.select(
-            F.least("a.doc", "b.doc"), F.greatest("a.doc", "b.doc"))))).distinct()
-    parts = connected_components(links).withColumnRenamed("node", "doc")
+        return links, open_.select("group", "doc")
+
+    def classes_of(links: DataFrame) -> DataFrame:
+        return connected_components(links.distinct()).withColumnRenamed("node", "doc")
+
+    links, groups = compare(groups_of(texts.join(worded.select("doc", "sketches"), "doc"), SKETCHES), None)
+    parts = classes_of(links)
+    unsettled = groups.join(parts, "doc", "left").groupBy("group").agg(
+        F.min(F.coalesce("component", "doc")).alias("low"), F.max(F.coalesce("component", "doc")).alias("high")).where(
+        "low != high")
+    again = groups.join(unsettled, "group", "left_semi").select("doc").distinct()
+    groups = groups_of(rare_sketches(stored(again.join(runs, "doc"), "unsettled")), RARE_SKETCHES)
+    found, rounds = True, 0
+    while found or rounds < LEAST_ROUNDS:
+        more, groups = compare(groups, parts)
+        found, rounds = not more.isEmpty(), rounds + 1
+        if found:
+            links = links.union(more)
+            parts = classes_of(links)
+        elif groups.isEmpty():
+            break
+    links = links.distinct()
     degree = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").count()
     classes = texts.join(parts, "doc", "left").join(degree, "doc", "left").select(
         "digest", F.coalesce("component", "doc").alias("class_id"),
