@@ -39,6 +39,7 @@ SKETCHES = 12
 MINIMA = 3
 RARE_SKETCHES = 40
 RARE_MINIMA = 2
+RARE = 8                # texts with a run, up to which it counts as equally rare
 LEAST_ROUNDS = 3        # of the groups by rare runs
 COUNTERS = 20           # bits of a run's hash that choose its counter
 COUNTER_PARTS = 16      # in which counters are added up
@@ -176,7 +177,7 @@ def rare_sketches(texts: DataFrame) -> DataFrame:
             sketches = []
             for text in utf8(batch.column(1)):
                 runs = np.frombuffer(text, dtype=np.uint32)
-                frequency = shared.value[runs >> np.uint32(32 - COUNTERS)]
+                frequency = np.maximum(shared.value[runs >> np.uint32(32 - COUNTERS)], RARE)
                 sketches.append(order_sketches(runs.astype(np.uint64), SEEDS[SKETCHES:], RARE_MINIMA, frequency).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())],
                                              names=["doc", "sketches"])
