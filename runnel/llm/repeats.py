@@ -13,6 +13,7 @@ finds where longer common prefixes end, by increasing length, and stops at
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -205,11 +206,11 @@ def text_parts(docs: DataFrame, parts: int) -> DataFrame:
     """The runs of every text around its shared anchors, by part."""
     def find(batches):
         for batch in batches:
-            batch = batch.filter(batch.column(3).is_valid())
+            batch = batch.filter(batch.column("shared").is_valid())
             if not batch.num_rows:
                 continue
             keys = np.column_stack([np.asarray(c) for c in batch.columns[:2]])
-            shared = [np.array(x, dtype=np.int32).view(np.uint32) for x in batch.column(3).to_pylist()]
+            shared = [np.array(x, dtype=np.int32).view(np.uint32) for x in batch.column("shared").to_pylist()]
             known = np.unique(np.concatenate([np.uint64(i) << np.uint64(32) | s.astype(np.uint64)
                                               for i, s in enumerate(shared)]))
             for runs in runs_of(utf8(batch.column(2))):
@@ -301,8 +302,9 @@ def repeated_strings(table: pa.Table) -> pa.Table:
         "count": np.concatenate([count[rows], starts[stops] - starts[begins] + 1])})
 
 
-def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``id``, ``digest``, ``text``, ``repeats``) of every row of ``docs``.
+def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """(``id``, ``digest``, ``text``, ``carried``, ``repeats``) of every row of
+    ``docs``; ``carried`` is a struct of the columns ``carry``.
 
     ``repeats`` lists (start, count): neighbouring strings of ``LENGTH`` bytes
     that also begin in a row with a smaller key; null if there are none. Keys
@@ -311,7 +313,7 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     a null text as none.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("digest"),
-                       F.col(text).alias("text"))
+                       F.col(text).alias("text"), F.struct(*carry).alias("carried"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     keyed = rows.where("id is not null")
     shared = (anchor_parts(keyed, size // ANCHOR_PART_BYTES + 8).groupBy("part")
@@ -342,8 +344,8 @@ def without_spans(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ``key``, the text without repeated bytes (``kept_text``; a
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+    """Per row: ``key``, the columns ``carry``, the text without repeated bytes (``kept_text``; a
     character of which only a part is left goes too), ``n_bytes``,
     ``n_removed``, ``n_spans`` and the SHA-256 of the bytes kept."""
     def cut(batches):
@@ -355,13 +357,15 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 rows.append((kept.decode("utf-8", "ignore"), len(body), len(body) - len(kept),
                              len(spans), hashlib.sha256(kept).hexdigest()))
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))],
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows)), batch.column(3)],
                                                  names=names)
 
-    names = [key, "kept_text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    return with_repeats(docs, key, text).select("id", "text", "repeats").mapInArrow(
-        cut, f"`{key}` long, kept_text string, n_bytes long, n_removed long, n_spans long, "
-             "kept_sha256 string")
+    names = ["id", "kept_text", "n_bytes", "n_removed", "n_spans", "kept_sha256", "carried"]
+    rows = with_repeats(docs, key, text, carry).select("id", "text", "repeats", "carried")
+    carried = rows.schema["carried"].dataType.simpleString()
+    return rows.mapInArrow(cut, "id long, kept_text string, n_bytes long, n_removed long, n_spans long, "
+                                f"kept_sha256 string, carried {carried}").select(
+        F.col("id").alias(key), *(F.col(f"carried.`{c}`") for c in carry), *names[1:-1])
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
