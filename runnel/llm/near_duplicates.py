@@ -214,9 +214,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     texts = stored(worded.groupBy("digest").agg(F.min("doc").alias("doc")), "texts")
     runs = worded.select("doc", "runs")
 
-    def compare(groups: DataFrame, parts: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    def compare(groups: DataFrame, runs: DataFrame, parts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
         """Links between the texts of groups and their centres, the least ids, and
-        the groups without them. Groups of one class are left out."""
+        the groups without them. Groups of one class are left out. ``runs`` has
+        those of the groups' texts."""
         if parts is None:
             classed = groups.withColumn("component", F.col("doc"))
         else:
@@ -233,16 +234,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     def classes_of(links: DataFrame) -> DataFrame:
         return connected_components(links.distinct()).withColumnRenamed("node", "doc")
 
-    links, groups = compare(groups_of(texts.join(worded.select("doc", "sketches"), "doc"), SKETCHES), None)
+    links, groups = compare(groups_of(texts.join(worded.select("doc", "sketches"), "doc"), SKETCHES), runs)
     parts = classes_of(links)
     unsettled = groups.join(parts, "doc", "left").groupBy("group").agg(
         F.min(F.coalesce("component", "doc")).alias("low"), F.max(F.coalesce("component", "doc")).alias("high")).where(
         "low != high")
     again = groups.join(unsettled, "group", "left_semi").select("doc").distinct()
-    groups = groups_of(rare_sketches(stored(again.join(runs, "doc"), "unsettled")), RARE_SKETCHES)
+    open_runs = stored(again.join(runs, "doc"), "unsettled")
+    groups = groups_of(rare_sketches(open_runs), RARE_SKETCHES)
     found, rounds = True, 0
     while found or rounds < LEAST_ROUNDS:
-        more, groups = compare(groups, parts)
+        more, groups = compare(groups, open_runs, parts)
         found, rounds = not more.isEmpty(), rounds + 1
         if found:
             links = links.union(more)
