@@ -23,9 +23,14 @@ AROUND = {
     "form": ["search-form", "login", "subscribe"],
 }
 MAIN = ["content", "article-body", "post", "entry-content", "story", "main"]
+#: Names of articles and of frames around whole pages that sound like something else.
+MISLEADING_MAIN = ["top-story", "post comments-open", "story share", "header-article", "banner-post",
+                   "related-story", "widget-content"]
+FRAMES = ["page", "wrapper", "container", "has-sidebar", "top", "with-banner", "nav-open", "share-page",
+          "no-comments", "header-fixed", "has-ads", "page-top"]
 
 
-def training_pages(count: int = 500, seed: int = 11) -> list[str]:
+def training_pages(count: int = 1000, seed: int = 11) -> list[str]:
     """``count`` pages; the same for the same seed."""
     rng = random.Random(seed)
 
@@ -64,10 +69,16 @@ def training_pages(count: int = 500, seed: int = 11) -> list[str]:
             text += f' <a href="/y" data-main>{words(1, 4)}</a> ' + words(2, 20)
         return f"<b data-main>{text}</b>" if rng.random() < 0.1 else text
 
+    def heading() -> str:
+        text, kind = f"<h1 data-main>{words(1, 12)}</h1>", rng.random()
+        if kind < 0.2:
+            name = rng.choice(["", "", ' class="entry-header"', ' class="article-header"', ' class="top"'])
+            return f"<header{name} data-main>{text}{rng.choice(['', f'<p data-main>{words(2, 9)}</p>'])}</header>"
+        return f"<div data-main>{text}</div>" if kind < 0.25 else text
+
     def article() -> str:
-        parts = [f"<h1 data-main>{words(1, 12)}</h1>"] if rng.random() < 0.8 else []
-        if parts and rng.random() < 0.2:
-            parts = [f"<header data-main>{parts[0]}</header>"]
+        """The article in an element of its own, or its bare parts."""
+        parts = [heading()] if rng.random() < 0.8 else []
         for _ in range(rng.randint(1, 9)):
             kind = rng.random()
             if kind < 0.8:
@@ -81,10 +92,26 @@ def training_pages(count: int = 500, seed: int = 11) -> list[str]:
                 parts.append(f"<blockquote data-main><p data-main>{words(5, 40)}</p></blockquote>")
             else:
                 parts.append(around(rng.choice(["ad", "aside", "notice"])))
-        tag = rng.choice(["article", "article", "main", "div", "section"])
-        name = "" if tag in ("article", "main") and rng.random() < 0.7 else (
-            f' {rng.choice(["class", "id"])}="{rng.choice(MAIN)}"')
-        return f"<{tag}{name} data-main>{''.join(parts)}</{tag}>"
+        if rng.random() < 0.15:
+            parts.append(around("comments"))
+        tag = rng.choice(["article", "article", "main", "div", "div", "section", "td", ""])
+        if not tag:
+            return "".join(parts)
+        name = ""
+        if rng.random() < (0.3 if tag in ("article", "main") else 0.7):
+            names = MISLEADING_MAIN if rng.random() < 0.25 else MAIN
+            name = f' {rng.choice(["class", "id"])}="{rng.choice(names)}"'
+        body = f"<{tag}{name} data-main>{''.join(parts)}</{tag}>"
+        return f"<table data-main><tr data-main>{body}</tr></table>" if tag == "td" else body
+
+    def frame(body: str) -> str:
+        """The page's parts inside an element around them all."""
+        kind = rng.random()
+        if kind < 0.15:
+            return f'<form action="/"{rng.choice(["", " id=main-form"])} data-main>{body}</form>'
+        if kind < 0.25:
+            return f"<table data-main><tr data-main><td data-main>{body}</td></tr></table>"
+        return f'<div {rng.choice(["class", "id"])}="{rng.choice(FRAMES)}" data-main>{body}</div>'
 
     pages = []
     for _ in range(count):
@@ -92,9 +119,13 @@ def training_pages(count: int = 500, seed: int = 11) -> list[str]:
                   for _ in range(rng.randint(0, 3))]
         after = [around(rng.choice(["aside", "comments", "ad", "footer", "nav", "notice", "form"]))
                  for _ in range(rng.randint(0, 3))]
-        body = "".join([*before, article(), *after])
-        if rng.random() < 0.4:
-            body = f'<div class="{rng.choice(["page", "wrapper", "container"])}" data-main>{body}</div>'
+        main = article()
+        if rng.random() < 0.25:
+            main = frame(main)
+        body = "".join([*before, main, *after])
+        if rng.random() < 0.45:
+            body = frame(body)
+        name = f' class="{" ".join(rng.choices(FRAMES, k=rng.randint(1, 2)))}"' if rng.random() < 0.3 else ""
         pages.append(f"<html data-main><head><title>{words(1, 9)}</title></head>"
-                     f"<body data-main>{body}</body></html>")
+                     f"<body{name} data-main>{body}</body></html>")
     return pages

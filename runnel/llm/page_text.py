@@ -11,6 +11,7 @@ menu and no article is lost inside a dropped frame.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -39,6 +40,7 @@ AROUND_WORDS = re.compile(
     r"(?:^|[\s_-])(?:nav\w*|menu|breadcrumbs?|header|masthead|top|sidebar|related|widget|footer|copyright|"
     r"ads?|adverts?|advertisement|sponsor\w*|promo\w*|banner|cookies?|consent|newsletter|notice|"
     r"comments?|discussion|search|login|subscribe|share|social)(?=$|[\s_-])")
+COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|discussion)(?=$|[\s_-])")
 MAIN_WORDS = re.compile(r"(?:^|[\s_-])(?:content|article|body|post|entry|story|main|text)(?=$|[\s_-])")
 
 
@@ -50,6 +52,7 @@ class PageTree(HTMLParser):
         self.tags, self.parents, self.names, self.marked = ["#page"], [-1], [""], [True]
         self.pieces: list[tuple[int, str]] = []  # (element, text); None text ends a block
         self.open = [0]
+        self.places = defaultdict(list)  # of each tag's elements in self.open
         self.feed(html)
         self.close()
 
@@ -70,6 +73,7 @@ class PageTree(HTMLParser):
         self.names.append(f"{values.get('class') or ''} {values.get('id') or ''} "
                           f"{values.get('role') or ''}".lower())
         self.marked.append("data-main" in values)
+        self.places[tag].append(len(self.open))
         self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag, attrs):
@@ -79,13 +83,14 @@ class PageTree(HTMLParser):
 
     def end(self, tags: set[str], within: set[str]) -> None:
         """Close the innermost open element of ``tags``, unless one of ``within`` is nearer."""
-        for k in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[k]]
-            if tag in tags:
-                del self.open[k:]
-                return
-            if tag in within:
-                return
+        def innermost(names: set[str]) -> int:
+            return max((self.places[t][-1] for t in names if self.places.get(t)), default=0)
+
+        k = innermost(tags)
+        if k and k >= innermost(within):
+            for i in self.open[k:]:
+                self.places[self.tags[i]].pop()
+            del self.open[k:]
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -105,6 +110,7 @@ def node_features(tree: PageTree) -> np.ndarray:
     text, linked, nodes, children = [0] * n, [0] * n, [1] * n, [0] * n
     depth, position = [0] * n, [0] * n
     around, main, inside_around, inside_main = [0] * n, [0] * n, [0] * n, [0] * n
+    comments, holds_main, holds_heading, inside_bare = [0] * n, [0] * n, [0] * n, [0] * n
     in_link = [False] * n
     for i in range(1, n):
         p = parents[i]
@@ -113,6 +119,8 @@ def node_features(tree: PageTree) -> np.ndarray:
         if tree.names[i] != "  ":
             around[i] = bool(AROUND_WORDS.search(tree.names[i]))
             main[i] = bool(MAIN_WORDS.search(tree.names[i]))
+            comments[i] = bool(COMMENT_WORDS.search(tree.names[i]))
+        comments[i] += comments[p]
         inside_around[i] = inside_around[p] + around[p] + (tags[p] in AROUND_TAGS)
         inside_main[i] = inside_main[p] + main[p] + (tags[p] in MAIN_TAGS)
         children[p] += 1
@@ -128,17 +136,27 @@ def node_features(tree: PageTree) -> np.ndarray:
         text[p] += text[i]
         linked[p] += linked[i]
         nodes[p] += nodes[i]
+        holds_main[p] |= holds_main[i] or tags[i] in MAIN_TAGS or main[i] and not around[i]
+        holds_heading[p] |= holds_heading[i] or tags[i] == "h1"
+    least = [text[0]] * n  # text of the smallest element above that sounds like no article
+    for i in range(1, n):
+        p = parents[i]
+        odd = around[p] or tags[p] in AROUND_TAGS
+        least[i] = min(least[p], text[p]) if odd else least[p]
+        inside_bare[i] = inside_bare[p] + (odd and not holds_main[p])
     above = [0, *parents[1:]]
     counts = np.array([text, own, linked, nodes, children, depth, position, around, main,
-                       inside_around, inside_main], dtype=float)
-    text, own, linked, nodes, children, depth, position, *names = counts
+                       inside_around, inside_main, comments, holds_main, holds_heading, inside_bare,
+                       least], dtype=float)
+    text, own, linked, nodes, children, depth, position, *names, least = counts
     share = linked / np.maximum(text, 1)
     which = np.zeros((n, len(TAGS) + 1))
     which[np.arange(n), [TAG_NUMBER.get(t, len(TAGS)) for t in tags]] = 1
     return np.column_stack([
-        which[:, :-1], np.log1p(np.column_stack([text, own, text / nodes, nodes, children[above]])),
+        which[:, :-1], np.log1p(np.column_stack([text, own, own[above], text / nodes, nodes, children[above]])),
         share, share[above], depth, *names, position / np.maximum(children[above], 1),
-        text / np.maximum(text[above], 1), text / max(text[0], 1)])
+        text / np.maximum(text[above], 1), text / max(text[0], 1),
+        least / max(text[0], 1)])
 
 
 def decode(tree: PageTree, margin: np.ndarray) -> list[bool]:
@@ -174,7 +192,7 @@ def train_page_model() -> BoostedTrees:
     """Fit the node model to the made-up layouts."""
     trees = [PageTree(page) for page in training_pages()]
     return fit_trees(np.concatenate([node_features(t) for t in trees]),
-                     np.concatenate([np.array(t.marked, dtype=float) for t in trees]))
+                     np.concatenate([np.array(t.marked, dtype=float) for t in trees]), n_trees=120, depth=5)
 
 
 def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
