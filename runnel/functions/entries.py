@@ -10,8 +10,18 @@ def plain_decimal(value: Column) -> Column:
     """The shortest decimal that reads back as ``value``, without an exponent.
 
     Spark writes doubles from 10^7 up and under 10^-3 as digits and a power of
-    ten; the decimal point is moved by that power here."""
-    text = value.cast("string")
+    ten; the decimal point is moved by that power here. Some Java versions write
+    a few doubles with more digits than they need (1e23), so for those, rounded
+    digits are taken if they read back as the same value."""
+    written = value.cast("string")
+
+    def rounded(places: int) -> Column:
+        text = F.regexp_replace(F.upper(F.format_string(f"%.{places}e", value)),
+                                r"(\.\d+?)0*E\+?(-?)0*(\d)", "$1E$2$3")
+        return F.when(text.cast("double") == value, text)
+
+    text = F.when((F.length(written) > 18) & F.contains(written, F.lit("E")),
+                  F.coalesce(rounded(14), rounded(15), rounded(16), written)).otherwise(written)
     sign = F.regexp_extract(text, r"^(-?)", 1)
     whole, part = F.regexp_extract(text, r"^-?(\d)\.", 1), F.regexp_extract(text, r"\.(\d+)E", 1)
     part = F.when(part == "0", F.lit("")).otherwise(part)

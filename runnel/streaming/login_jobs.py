@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from runnel.functions.events import normalized_type
 from runnel.streaming import alerts, stamped, state, windows
 from runnel.streaming.keyed_windows import open_until, window_firings
+from runnel.streaming.new_addresses import new_addresses
 from runnel.streaming.runner import start_batches, start_parquet_sink
 from runnel.streaming.sequences import EventSequence, match_sequences
 
@@ -135,6 +136,13 @@ def sequence_alerts(spark: SparkSession, sequences: list[EventSequence], work_di
     return _keyed(spark, work_dir, job, trigger)
 
 
+def new_address_alerts(spark: SparkSession, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """A warning for every successful login from an address new to its account."""
+    def job(logins: DataFrame) -> DataFrame:
+        return new_addresses(logins.where("user_id IS NULL OR kind = 'success' AND ip IS NOT NULL"))
+    return _keyed(spark, work_dir, job, trigger)
+
+
 def window_fold_late(spark: SparkSession, work_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Per-account 3-second totals of ``cnt`` with one second of allowed
     lateness: every firing, on time and then once per accepted late record.

@@ -161,11 +161,11 @@ def test_min_bucket_row_is_a_real_group(spark, scratch):
 
 def test_large_and_small_values_have_no_exponent(spark):
     from runnel.functions.entries import plain_decimal
-    values = [12345678.0, 0.0005, -1e7, 1.5e-7, 123456789.25, 4.0, 0.0, -2.5e20, 12.3]
+    values = [12345678.0, 0.0005, -1e7, 1e23, 1.5e-7, 123456789.25, 4.0, 0.0, -2.5e20, 12.3]
     rows = spark.createDataFrame([(v,) for v in values], "v double").select(
         "v", plain_decimal(F.col("v")).alias("t")).collect()
     assert all("E" not in r.t and float(r.t) == r.v for r in rows)
-    assert [r.t for r in rows][:3] == ["12345678.0", "0.0005", "-10000000.0"]
+    assert [r.t for r in rows][:4] == ["12345678.0", "0.0005", "-10000000.0", "1" + "0" * 23 + ".0"]
 
 
 def test_event_types_lose_all_white_space_around(spark):

@@ -265,6 +265,23 @@ def test_sequences_of_any_length(spark, scratch):
         ("five", 3, 7), ("one", 4, 4), ("three", 1, 3), ("three", 6, 8)]
 
 
+def test_new_addresses_equal_model(spark, scratch):
+    """Cut into micro-batches and restarted, with copies and late logins."""
+    rows = random_logins(6)
+    known, expected = {}, []
+    accepted = [r for r, wm in zip(rows, watermarks(rows)) if wm is None or r[4] > wm]
+    for event, user, ip, kind, ms, *_ in sorted(accepted, key=lambda r: (r[4], r[0])):
+        if user is None or kind != "success":
+            continue
+        seen = known.setdefault(user, set())
+        if seen and ip not in seen:
+            expected.append((event, user, ip, ms, len(seen)))
+        seen.add(ip)
+    got = run_keyed(spark, scratch, [r for r in rows for _ in range(1 + (r[0] % 5 == 0))], 4,
+                    lambda: login_jobs.new_address_alerts(spark, scratch, UNTIL_CAUGHT_UP))
+    assert sorted(map(tuple, got)) == sorted(expected) and len(expected) > 5
+
+
 def test_old_state_goes_and_missing_state_is_an_error(spark, scratch):
     rows = random_logins(9, n=40)
     run_in_batches(spark, scratch, rows, LOGIN_SCHEMA, 4,
