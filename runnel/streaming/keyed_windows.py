@@ -4,15 +4,11 @@ late for their window."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from runnel.functions.events import window_end_ms
-from runnel.streaming.stamped import SHIFT_MS, final_upto_ms, timer_ms, with_clock
+from runnel.streaming.stamped import SHIFT_MS, follow_keys
 
 FIRINGS = "user_id string, window_end long, firing int, total double, late boolean"
 OPEN_WINDOW = "total long, firings int, last_arrival long, last_ids array<long>"
@@ -27,20 +23,16 @@ def window_firings(stamped: DataFrame, size_ms: int, lateness_ms: int) -> DataFr
     """Every firing of each account's windows, with the running total of ``cnt``.
 
     A window fires when the watermark reaches its last millisecond, and again
-    for each late record until ``lateness_ms`` later. A timer fires it, and
-    another one drops it once it is closed. A record whose ``event_id`` was seen
+    for each late record until ``lateness_ms`` later. It is due when it fires, and
+    once more when it is closed and dropped. A record whose ``event_id`` was seen
     at the same arrival time is a copy and ignored.
     """
-    def follow(keys: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if keys[0] is None:  # only tells the time
-            return
-        user, end = keys[0], int(keys[1])
-        total, firings, last_arrival, last_ids = state.get if state.exists else (0, 0, None, [])
-        filled, found = state.exists, []
-        rows = [r for frame in frames for r in zip(
-            frame["arrival_ts"].astype("int64").tolist(), frame["event_id"].tolist(),
-            frame["cnt"].fillna(0).astype("int64").tolist(), frame["watermark_ms"].fillna(-SHIFT_MS).tolist())]
-        for arrival, event, count, watermark in sorted(rows):
+    def follow(keys: tuple, fresh: list[tuple], state: tuple | None, final: int
+               ) -> tuple[list[tuple], tuple | None, int | None]:
+        user, end = keys
+        total, firings, last_arrival, last_ids = state or (0, 0, None, [])
+        filled, found = state is not None, []
+        for arrival, event, count, watermark in sorted(fresh):
             if arrival != last_arrival:
                 last_arrival, last_ids = arrival, []
             if event in last_ids:
@@ -54,18 +46,16 @@ def window_firings(stamped: DataFrame, size_ms: int, lateness_ms: int) -> DataFr
             if late:
                 found.append((user, end, firings, float(total), True))
                 firings += 1
-        now = state.getCurrentWatermarkMs()
-        final = final_upto_ms(now)
         if not firings and final >= end - 1:
             found.append((user, end, 0, float(total), False))
             firings = 1
-        if final < end - 1 + lateness_ms:
-            state.update((total, firings, last_arrival, last_ids))
-            state.setTimeoutTimestamp(timer_ms(end - 1 + (lateness_ms if firings else 0), now))
-        elif state.exists:
-            state.remove()
-        if found:
-            yield pd.DataFrame(found, columns=["user_id", "window_end", "firing", "total", "late"])
-
-    return (with_clock(stamped).withColumn("window_end", window_end_ms("event_ms", size_ms)).groupBy("user_id", "window_end")
-            .applyInPandasWithState(follow, FIRINGS, OPEN_WINDOW, "append", GroupStateTimeout.EventTimeTimeout))
+        closed = end - 1 + lateness_ms
+        if final >= closed:
+            return found, None, None
+        return found, (total, firings, last_arrival, last_ids), closed if firings else end - 1
+
+    records = stamped.withColumns({
+        "window_end": window_end_ms("event_ms", size_ms), "cnt": F.coalesce(F.col("cnt").cast("long"), F.lit(0)),
+        "watermark_ms": F.coalesce("watermark_ms", F.lit(-SHIFT_MS))})
+    return follow_keys(records, ["user_id", "window_end"], ["arrival_ts", "event_id", "cnt", "watermark_ms"], follow,
+                       FIRINGS, OPEN_WINDOW)

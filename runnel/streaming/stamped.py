@@ -20,17 +20,20 @@ failure changes nothing (see ``runnel.streaming.state.publish``).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from runnel.operators.ordered import slices_for, with_watermark_ms
 from runnel.streaming import state as st
 
 SHIFT_MS = 1 << 41                # some 70 years
 LAST_CLOCK_MS = 9_000_000_000_000  # in 2255; pandas has no times after 2262
+BUCKETS = 1 << 12                 # of keys; a stream keeps the number it began with
 STAMPS = "watermark_ms long, clock timestamp"
 
 
@@ -114,3 +117,66 @@ def stamped_stream(spark: SparkSession, folder: str, fields: str) -> DataFrame:
 def with_clock(records: DataFrame) -> DataFrame:
     """Published records with their clock as Spark's event time."""
     return records.withWatermark("clock", "1 millisecond")
+
+
+#: Takes a key, its new records, its state (none at first) and the time that no later
+#: record is at or before. Returns rows, the state to keep (``None`` for none) and the
+#: event time at which the key is due again without new records, or ``None``.
+Step = Callable[[tuple, list[tuple], tuple | None, int], tuple[list[tuple], tuple | None, int | None]]
+
+
+def follow_keys(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str], step: Step, output: str,
+                kept: str) -> DataFrame:
+    """Run ``step`` for every key that has new records or is due.
+
+    Records are tuples of ``fields``, with times as whole numbers; ``output``
+    and ``kept`` are the types of the rows and of a key's state. Spark calls
+    Python once for a bucket of keys, because a call costs far more than the few
+    records that most keys have; a bucket's state lists its keys.
+    """
+    types = {f.name: f.dataType.simpleString() for f in stamped.schema}
+    names = T.StructType.fromDDL(output).names
+    key_type = ", ".join(f"{k}: {types[k]}" for k in keys)
+    kept_type = T.StructType.fromDDL(kept).simpleString()
+
+    def values(column: pd.Series) -> list:
+        return (column.astype("int64") if column.dtype.kind == "M" else column.astype(object)).tolist()
+
+    def follow(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if bucket[0] < 0:  # only tells the time
+            return
+        held = {tuple(key): (due, tuple(own)) for key, due, own in state.get[0]} if state.exists else {}
+        now = state.getCurrentWatermarkMs()
+        final = final_upto_ms(now)
+        fresh: dict[tuple, list[tuple]] = {key: [] for key, (due, _) in held.items() if due is not None and due <= final}
+        for frame in frames:
+            for key, record in zip(zip(*(values(frame[k]) for k in keys)), zip(*(values(frame[f]) for f in fields))):
+                fresh.setdefault(key, []).append(record)
+        found = []
+        for key, records in fresh.items():
+            rows, own, due = step(key, records, held.pop(key, (None, None))[1], final)
+            found += rows
+            if own is not None:
+                held[key] = due, own
+        if held:
+            state.update(([(key, due, own) for key, (due, own) in held.items()],))
+            waiting = [due for due, _ in held.values() if due is not None]
+            if waiting:
+                state.setTimeoutTimestamp(timer_ms(min(waiting), now))
+        elif state.exists:
+            state.remove()
+        if found:
+            yield pd.DataFrame(found, columns=names)
+
+    known = F.col(keys[0]).isNotNull()
+
+    def exact(name: str) -> Column:
+        """A null in a column of whole numbers makes pandas round all of them."""
+        return F.when(known, F.col(name)).otherwise(F.lit(0)) if types[name] in ("int", "bigint") else F.col(name)
+
+    records = with_clock(stamped).select(
+        *(exact(c).alias(c) for c in dict.fromkeys([*keys, *fields])), "clock",
+        F.when(known, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))).otherwise(-1).alias("_bucket"))
+    return records.groupBy("_bucket").applyInPandasWithState(
+        follow, output, f"keys array<struct<key: struct<{key_type}>, due_ms: long, own: {kept_type}>>", "append",
+        GroupStateTimeout.EventTimeTimeout)

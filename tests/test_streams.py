@@ -10,7 +10,7 @@ import shutil
 import pytest
 
 from multiset import same_rows
-from runnel.streaming import feedback, login_jobs, state
+from runnel.streaming import feedback, login_jobs, stamped, state
 from runnel.streaming.runner import UNTIL_CAUGHT_UP, run_until_caught_up
 from runnel.streaming.sequences import EventSequence
 
@@ -282,6 +282,23 @@ def test_new_addresses_equal_model(spark, scratch):
     assert sorted(map(tuple, got)) == sorted(expected) and len(expected) > 5
 
 
+@pytest.mark.parametrize("job,lateness_ms", [
+    (lambda spark, *where: login_jobs.window_fold_late(spark, *where), login_jobs.LATENESS_MS),
+])
+def test_accounts_share_calls_and_state(spark, scratch, monkeypatch, job, lateness_ms):
+    """A call of Python and a row of state serve many accounts."""
+    monkeypatch.setattr(stamped, "BUCKETS", 1)
+    queries = []
+
+    def start():
+        queries.append(job(spark, scratch, UNTIL_CAUGHT_UP))
+        return queries[-1]
+
+    run_keyed(spark, scratch, login_rows([(str(i), "success", 10 * i, 1) for i in range(50)]), 2, start,
+              lateness_ms, stops=())
+    assert max(p.stateOperators[0].numRowsTotal for q in queries for p in q.recentProgress) == 1
+
+
 def test_old_state_goes_and_missing_state_is_an_error(spark, scratch):
     rows = random_logins(9, n=40)
     run_in_batches(spark, scratch, rows, LOGIN_SCHEMA, 4,
