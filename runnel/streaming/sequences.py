@@ -4,7 +4,7 @@ A key's records may arrive out of order, so a later one can still slip between
 two that are there. A record is final once the watermark has passed it, and a
 match is emitted when its last record is final. State holds, per key, the
 records that are not final and those final ones that can still begin a match;
-a timer wakes the key when its next record becomes final.
+a key is due again when its next record becomes final.
 """
 
 from __future__ import annotations
@@ -12,11 +12,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from runnel.streaming.stamped import final_upto_ms, timer_ms, with_clock
+from runnel.streaming.stamped import follow_keys
 
 
 @dataclass(frozen=True)
@@ -51,36 +49,25 @@ def match_sequences(stamped: DataFrame, sequences: Sequence[EventSequence], ids:
     fields = ["event_ms", *ids, *carried]
     types = {f.name: f.dataType.simpleString() for f in stamped.schema}
     given = ", ".join(f"{end}_{c} {types[c]}" for end in ("first", "last") for c in fields)
-    names = [key, "sequence", *(f"{end}_{c}" for end in ("first", "last") for c in fields)]
     record = ", ".join(f"{c}: {types[c]}" for c in [*fields, kind])
     place = len(ids) + 1
     longest = max(s.within_ms for s in sequences)
 
-    def follow(keys: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if keys[0] is None:  # only tells the time
-            return
-        held, done = ([tuple(r) for r in state.get[0]], state.get[1]) if state.exists else ([], None)
-        now = state.getCurrentWatermarkMs()
-        final = final_upto_ms(now)
-        by_place = {r[:place]: r for r in held}
-        for frame in frames:
-            for r in frame[[*fields, kind]].astype(object).itertuples(index=False, name=None):
-                by_place.setdefault(r[:place], r)
+    def follow(keys: tuple, fresh: list[tuple], state: tuple | None, final: int
+               ) -> tuple[list[tuple], tuple | None, int | None]:
+        held, done = state or ([], None)
+        by_place = {r[:place]: r for r in map(tuple, held)}
+        for r in fresh:
+            by_place.setdefault(r[:place], r)
         records = [by_place[p] for p in sorted(by_place)]
         begin = 0 if done is None else sum(r[0] <= done for r in records)
         end = sum(r[0] <= final for r in records)
-        found = [(keys[0], name, *first[:-1], *last[:-1])
+        found = [(*keys, name, *first[:-1], *last[:-1])
                  for name, first, last in matches(records, [r[-1] for r in records], sequences, begin, end)]
         kept = [r for r in records if r[0] > final - longest]
-        if kept:
-            state.update((kept, final))
-            waiting = next((r[0] for r in kept if r[0] > final), kept[-1][0] + longest)
-            state.setTimeoutTimestamp(timer_ms(waiting, now))
-        elif state.exists:
-            state.remove()
-        if found:
-            yield pd.DataFrame(found, columns=names)
+        if not kept:
+            return found, None, None
+        return found, (kept, final), next((r[0] for r in kept if r[0] > final), kept[-1][0] + longest)
 
-    return with_clock(stamped).groupBy(key).applyInPandasWithState(
-        follow, f"{key} {types[key]}, sequence string, {given}",
-        f"records array<struct<{record}>>, final_upto long", "append", GroupStateTimeout.EventTimeTimeout)
+    return follow_keys(stamped, [key], [*fields, kind], follow, f"{key} {types[key]}, sequence string, {given}",
+                       f"records array<struct<{record}>>, final_upto long")

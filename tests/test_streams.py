@@ -284,6 +284,7 @@ def test_new_addresses_equal_model(spark, scratch):
 
 @pytest.mark.parametrize("job,lateness_ms", [
     (lambda spark, *where: login_jobs.window_fold_late(spark, *where), login_jobs.LATENESS_MS),
+    (lambda spark, *where: login_jobs.fail_alerts(spark, *where), None),
 ])
 def test_accounts_share_calls_and_state(spark, scratch, monkeypatch, job, lateness_ms):
     """A call of Python and a row of state serve many accounts."""
