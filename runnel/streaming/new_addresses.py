@@ -3,13 +3,9 @@ stamped records."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from runnel.streaming.stamped import final_upto_ms, timer_ms, with_clock
+from runnel.streaming.stamped import follow_keys
 
 WARNINGS = "event_id long, user_id string, ip string, event_ms long, known_addresses long"
 KEPT = "waiting array<struct<event_ms: long, event_id: long, ip: string>>, known array<string>"
@@ -20,30 +16,20 @@ def new_addresses(stamped: DataFrame) -> DataFrame:
     logins has, with the number of addresses known so far; none for its first.
 
     Logins count in the order of ``event_ms`` and ``event_id``, once no earlier
-    one can come; a timer wakes the account then. State is the account's
+    one can come; the account is due again then. State is the account's
     addresses and the logins that others may still precede. Repeated logins
     count once.
     """
-    def follow(keys: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if keys[0] is None:  # only tells the time
-            return
-        waiting, known = state.get if state.exists else ([], [])
-        logins = {tuple(r) for r in waiting}
-        for frame in frames:
-            logins.update(zip(frame["event_ms"].tolist(), frame["event_id"].tolist(), frame["ip"].tolist()))
-        now = state.getCurrentWatermarkMs()
-        final = final_upto_ms(now)
+    def follow(keys: tuple, fresh: list[tuple], state: tuple | None, final: int
+               ) -> tuple[list[tuple], tuple | None, int | None]:
+        waiting, known = state or ([], [])
+        logins = {*map(tuple, waiting), *fresh}
         seen, found = set(known), []
         for ms, event, ip in sorted(r for r in logins if r[0] <= final):
             if seen and ip not in seen:
-                found.append((event, keys[0], ip, ms, len(seen)))
+                found.append((event, *keys, ip, ms, len(seen)))
             seen.add(ip)
         waiting = sorted(r for r in logins if r[0] > final)
-        state.update((waiting, sorted(seen)))
-        if waiting:
-            state.setTimeoutTimestamp(timer_ms(waiting[0][0], now))
-        if found:
-            yield pd.DataFrame(found, columns=["event_id", "user_id", "ip", "event_ms", "known_addresses"])
-
-    return with_clock(stamped).groupBy("user_id").applyInPandasWithState(
-        follow, WARNINGS, KEPT, "append", GroupStateTimeout.EventTimeTimeout)
+        return found, (waiting, sorted(seen)), waiting[0][0] if waiting else None
+
+    return follow_keys(stamped, ["user_id"], ["event_ms", "event_id", "ip"], follow, WARNINGS, KEPT)

@@ -285,6 +285,7 @@ def test_new_addresses_equal_model(spark, scratch):
 @pytest.mark.parametrize("job,lateness_ms", [
     (lambda spark, *where: login_jobs.window_fold_late(spark, *where), login_jobs.LATENESS_MS),
     (lambda spark, *where: login_jobs.fail_alerts(spark, *where), None),
+    (lambda spark, *where: login_jobs.new_address_alerts(spark, *where), None),
     (lambda spark, *where: login_jobs.enriched_fail_alerts(spark, spark.createDataFrame(
         [("1", "A", "free", "DE")], "user_id string, display_name string, tier string, country string"), *where), None),
 ])
