@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from runnel.llm.batches import map_texts, plain_words, utf8
 from runnel.llm.components import connected_components
+from runnel.llm.key_filter import likely_rows
 from runnel.llm.word_hashes import WordHasher, mixed, powers, shingles
 from runnel.session import scratch_path
 from runnel.tables import read_table
@@ -136,7 +137,8 @@ def verified_links(pairs: DataFrame, runs: DataFrame) -> DataFrame:
 
     # Both joins read the runs by the same key, so Spark shuffles them once.
     kind = runs.schema["doc"].dataType.simpleString()
-    pairs, a, b = pairs.alias("p"), runs.alias("a"), runs.alias("b")
+    runs = likely_rows(runs, pairs.select("doc").union(pairs.select("center")))
+    pairs, a, b = pairs.distinct().alias("p"), runs.alias("a"), runs.alias("b")
     return (pairs.join(a, F.col("p.doc") == F.col("a.doc"))
             .join(b, F.col("p.center") == F.col("b.doc"))
             .select("p.doc", "p.center", "a.runs", F.col("b.runs").alias("center_runs"))
@@ -227,7 +229,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
             F.max("component").alias("high")).where("low != high").select("group", "centre")
         open_ = stored(classed.join(centres, "group").where("doc != centre.doc"), "groups")
         pairs = open_.where("component != centre.component").select("doc", F.col("centre.doc").alias("center"))
-        links = stored(verified_links(pairs.distinct(), runs).where("similar").select(
+        links = stored(verified_links(pairs, runs).where("similar").select(
             F.least("doc", "center").alias("a"), F.greatest("doc", "center").alias("b")), "links")
         return links, open_.select("group", "doc")
 
