@@ -7,10 +7,10 @@ arrivals minus a delay), drops the late ones and publishes the rest. Keyed jobs
 stream what it published. They need no order beyond their keys, keep what is
 open per key in Spark's state store, and use its event-time timers.
 
-Every published record has a ``clock``: the watermark right after it. It never
-falls from one micro-batch to the next, so a keyed job that declares it as its
-event time never sees a record as late, and its timers fire when the stream's
-own watermark has passed. Clocks are shifted into the future, because Spark's
+Every published record has a ``clock``: the watermark right after its
+micro-batch. It never falls from one micro-batch to the next, so a keyed job that
+declares it as its event time never sees a record as late, and its timers fire
+when the stream's own watermark has passed. Clocks are shifted into the future, because Spark's
 watermark starts at the epoch. The last row of a micro-batch has no key and
 only tells the clock, for the keys that had no record.
 
@@ -85,7 +85,7 @@ def stamp_batches(folder: str, state_root: str, fields: str, key: str, order: Se
         marked = with_watermark_ms(prepare(batch, batch_id), order, "event_ms", delay_ms,
                                    partitions=slices_for(batch), id_col=id_col, initial_max=before, held=held)
         after = st.batch_max(held[0], "event_ms", before)
-        clock = clock_of(F.greatest("watermark_ms", F.col("event_ms") - delay_ms))
+        clock = clock_of(F.lit(None if after is None else after - delay_ms).cast("long"))
         rows = (marked.where(F.col(key).isNotNull() & (F.col("watermark_ms").isNull() | accept))
                 .withColumn("clock", clock).select(*published(fields).names))
         if after is not None:
@@ -132,7 +132,9 @@ def follow_keys(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str],
     Records are tuples of ``fields``, with times as whole numbers; ``output``
     and ``kept`` are the types of the rows and of a key's state. Spark calls
     Python once for a bucket of keys, because a call costs far more than the few
-    records that most keys have; a bucket's state lists its keys.
+    records that most keys have; a bucket's state lists its keys. A bucket's newest
+    record tells how far time has come, so that state keeps only what is still
+    open after a micro-batch and not all that the micro-batch brought.
     """
     types = {f.name: f.dataType.simpleString() for f in stamped.schema}
     names = T.StructType.fromDDL(output).names
@@ -148,10 +150,15 @@ def follow_keys(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str],
         held = {tuple(key): (due, tuple(own)) for key, due, own in state.get[0]} if state.exists else {}
         now = state.getCurrentWatermarkMs()
         final = final_upto_ms(now)
-        fresh: dict[tuple, list[tuple]] = {key: [] for key, (due, _) in held.items() if due is not None and due <= final}
+        fresh: dict[tuple, list[tuple]] = {}
         for frame in frames:
+            if len(frame):  # Spark's watermark follows after the micro-batch, but all of that is here
+                final = max(final, int(frame["_clock_ms"].max()) - SHIFT_MS)
             for key, record in zip(zip(*(values(frame[k]) for k in keys)), zip(*(values(frame[f]) for f in fields))):
                 fresh.setdefault(key, []).append(record)
+        for key, (due, _) in held.items():
+            if due is not None and due <= final:
+                fresh.setdefault(key, [])
         found = []
         for key, records in fresh.items():
             rows, own, due = step(key, records, held.pop(key, (None, None))[1], final)
@@ -176,6 +183,7 @@ def follow_keys(stamped: DataFrame, keys: Sequence[str], fields: Sequence[str],
 
     records = with_clock(stamped).select(
         *(exact(c).alias(c) for c in dict.fromkeys([*keys, *fields])), "clock",
+        F.unix_millis("clock").alias("_clock_ms"),
         F.when(known, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))).otherwise(-1).alias("_bucket"))
     return records.groupBy("_bucket").applyInPandasWithState(
         follow, output, f"keys array<struct<key: struct<{key_type}>, due_ms: long, own: {kept_type}>>", "append",

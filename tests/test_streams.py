@@ -303,6 +303,19 @@ def test_accounts_share_calls_and_state(spark, scratch, monkeypatch, job, latene
     assert max(p.stateOperators[0].numRowsTotal for q in queries for p in q.recentProgress) == 1
 
 
+def test_settled_logins_leave_no_state(spark, scratch):
+    """Logins that no later one can precede are matched in their own micro-batch;
+    only the newest account's can still begin a match."""
+    queries = []
+
+    def start():
+        queries.append(login_jobs.fail_alerts(spark, scratch, UNTIL_CAUGHT_UP))
+        return queries[-1]
+
+    run_keyed(spark, scratch, login_rows([(str(i), "fail", 10_000 * i, 1) for i in range(50)]), 1, start, stops=())
+    assert max(p.stateOperators[0].numRowsTotal for q in queries for p in q.recentProgress) == 1
+
+
 def test_old_state_goes_and_missing_state_is_an_error(spark, scratch):
     rows = random_logins(9, n=40)
     run_in_batches(spark, scratch, rows, LOGIN_SCHEMA, 4,
