@@ -24,7 +24,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,31 +75,29 @@ def order_slices(df: DataFrame, order: Sequence[str], partitions: int | None = N
 
 def _prior_max_scan(value_col: str, id_col: str | None):
     """Per-partition scan: exclusive running maximum of ``value_col``; rows
-    whose id equals the previous row's id (identical copies) are dropped."""
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    whose id equals the previous row's id (identical copies) are dropped.
+    The other columns stay in Arrow, so that their cost does not count."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         running = None
         last_id = None
         for batch in batches:
-            if not len(batch):
+            if not batch.num_rows:
                 continue
             if id_col is not None:
-                ids = batch[id_col].to_numpy()
-                keep = np.ones(len(ids), dtype=bool)
-                keep[1:] = ids[1:] != ids[:-1]
-                if last_id is not None:
-                    keep[0] = ids[0] != last_id
-                last_id = ids[-1]
-                batch = batch[keep]
-                if not len(batch):
+                ids = batch.column(id_col)
+                before = pa.concat_arrays([pa.array([last_id], ids.type), ids.slice(0, len(ids) - 1)])
+                last_id = ids[-1].as_py()
+                batch = batch.filter(pc.fill_null(pc.not_equal(ids, before), True))
+                if not batch.num_rows:
                     continue
-            upto = np.maximum.accumulate(batch[value_col].to_numpy(dtype="int64"))
+            upto = np.maximum.accumulate(batch.column(value_col).to_numpy().astype(np.int64))
             if running is not None:
                 upto = np.maximum(upto, running)
-            prior = pd.array(np.concatenate(([running or 0], upto[:-1])), dtype="Int64")
-            if running is None:
-                prior[0] = pd.NA
+            first = np.zeros(len(upto), dtype=bool)
+            first[0] = running is None
+            prior = pa.array(np.concatenate(([running or 0], upto[:-1])), pa.int64(), mask=first)
             running = int(upto[-1])
-            yield batch.assign(_local=prior)
+            yield pa.RecordBatch.from_arrays([*batch.columns, prior], names=[*batch.schema.names, "_local"])
     return scan
 
 
@@ -118,7 +117,7 @@ def with_prior_max(df: DataFrame, order: Sequence[str], value_col: str, out_col:
                  Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1))
                  .alias("_carry")))
     schema = T.StructType(slices.schema.fields + [T.StructField("_local", T.LongType())])
-    local = slices.mapInPandas(_prior_max_scan(value_col, id_col), schema)
+    local = slices.mapInArrow(_prior_max_scan(value_col, id_col), schema)
     joined = local.join(F.broadcast(carry), SLICE, "left")
     parts = [F.col("_local"), F.col("_carry")]
     if initial is not None:
