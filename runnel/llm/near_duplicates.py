@@ -8,14 +8,14 @@ common sequence of five-word runs within a band around the diagonal, over all
 runs of both, has to reach 0.8.
 
 Texts that agree in a sketch form a group. Every text of a group is compared with
-one other, its centre; those that are linked become a class. Then the next text
-is the centre, for groups that still hold several classes. So a round has as many
-pairs as the groups have texts, and a large group of copies is done after one.
-
-Many texts with the same passage agree in sketches without being alike. After the
-first round, the texts of groups that are not settled are sketched again, now from
-draws that favour rare runs. There a common passage hardly counts, and similar
-texts still meet. Their rounds end when one finds no more links.
+one other, its centre; those that are linked become a class. That takes as many pairs
+as the groups have texts, and settles a large group of copies.
+
+Many texts with the same passage agree in sketches without being alike. So a second
+round takes all texts of the groups that are not settled, and compares every two of
+different classes that can be similar at all. Runs are put in one order, the rarest
+first. Two texts that have four in five runs in common share one among the first fifth of
+both, where a common passage hardly counts, so no similar pair is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from runnel.llm.batches import map_texts, plain_words, utf8
 from runnel.llm.components import connected_components
 from runnel.llm.key_filter import likely_rows
+from runnel.llm.repeats import spread
 from runnel.llm.word_hashes import WordHasher, mixed, powers, shingles
 from runnel.session import scratch_path
 from runnel.tables import read_table
@@ -38,13 +39,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 MINIMA = 3
-RARE_SKETCHES = 40
-RARE_MINIMA = 2
-RARE = 8                # texts with a run, up to which it counts as equally rare
-LEAST_ROUNDS = 3        # of the groups by rare runs
 COUNTERS = 20           # bits of a run's hash that choose its counter
 COUNTER_PARTS = 16      # in which counters are added up
-SEEDS = powers(0xD1342543DE82EF95, SKETCHES + RARE_SKETCHES + 1)[1:, None]
+PART_BYTES = 32 << 20   # of runs whose rarest one task compares
+PAIRS = 1 << 18         # of texts with a common run that a task looks at together
+SEEDS = powers(0xD1342543DE82EF95, SKETCHES + 1)[1:, None]
 
 
 def occurrences(values: np.ndarray) -> np.ndarray:
@@ -58,21 +57,22 @@ def occurrences(values: np.ndarray) -> np.ndarray:
     return count
 
 
-def order_sketches(runs: np.ndarray, seeds: np.ndarray = SEEDS[:SKETCHES], minima: int = MINIMA,
-                   frequency: np.ndarray | None = None) -> np.ndarray:
-    """One 64-bit value per seed; none for a text without words. With the
-    ``frequency`` of every run, a run's chance to be drawn falls with it."""
+def labelled_runs(runs: np.ndarray) -> np.ndarray:
+    """A hash of every run and how often it occurred before."""
+    return mixed(runs + occurrences(runs) * np.uint64(0x9E3779B97F4A7C15))
+
+
+def order_sketches(runs: np.ndarray) -> np.ndarray:
+    """One 64-bit value per sketch; none for a text without words."""
     if not len(runs):
         return np.empty(0, dtype=np.int64)
-    labelled = mixed(runs + occurrences(runs) * np.uint64(0x9E3779B97F4A7C15))
-    draws = mixed(labelled ^ seeds)
-    if frequency is not None:
-        draws = -np.log(((draws >> np.uint64(11)) + 0.5) * 2.0 ** -53) * frequency
-    if len(runs) > minima:
-        chosen = np.sort(np.argpartition(draws, minima, axis=1)[:, :minima], axis=1)
+    labelled = labelled_runs(runs)
+    if len(runs) > MINIMA:
+        draws = mixed(labelled ^ SEEDS)
+        chosen = np.sort(np.argpartition(draws, MINIMA, axis=1)[:, :MINIMA], axis=1)
     else:
-        chosen = np.broadcast_to(np.arange(len(runs)), (len(seeds), len(runs)))
-    total = seeds[:, 0].copy()
+        chosen = np.broadcast_to(np.arange(len(runs)), (SKETCHES, len(runs)))
+    total = SEEDS[:, 0].copy()
     for column in chosen.T:
         total = mixed(total + labelled[column])
     return total.view(np.int64)
@@ -145,10 +145,9 @@ def verified_links(pairs: DataFrame, runs: DataFrame) -> DataFrame:
             .mapInArrow(verify, f"doc {kind}, center {kind}, similar boolean"))
 
 
-def rare_sketches(texts: DataFrame) -> DataFrame:
-    """``doc`` and ``sketches`` of ``texts`` (``doc``, ``runs``), drawn mostly from
-    their rarest runs. How often a run occurs among them is counted by hash, in
-    counters that several runs may share."""
+def run_counts(texts: DataFrame) -> np.ndarray:
+    """How often the runs of ``texts`` occur, by hash, in counters that several
+    runs may share."""
     def count(batches):
         total = np.zeros(1 << COUNTERS, dtype=np.int64)
         for batch in batches:
@@ -171,26 +170,81 @@ def rare_sketches(texts: DataFrame) -> DataFrame:
     total = np.zeros((COUNTER_PARTS, (1 << COUNTERS) // COUNTER_PARTS), dtype=np.int64)
     for part, n in counts:
         total[part] = np.frombuffer(n, dtype=np.int64)
-    total = total.ravel()
-    shared = texts.sparkSession.sparkContext.broadcast(total)
-
-    def sketch(batches):
+    return total.ravel()
+
+
+def rarest_runs(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A text's rarest runs, labelled, the rarest first: so many that a similar
+    text has one of them among its own."""
+    runs = runs.astype(np.uint64)
+    labelled = labelled_runs(runs)
+    order = np.lexsort((labelled, counts[runs >> np.uint64(32 - COUNTERS)]))
+    least_common = int(np.ceil(SIMILARITY * len(runs) - 1e-6))
+    return labelled[order[:len(runs) - least_common + 1]]
+
+
+def possible_pairs(table: pa.Table) -> pa.Table:
+    """Pairs of texts of different classes that share one of their rarest runs and
+    have enough runs from there on to be similar."""
+    size = np.asarray(table.column("size"))
+    rare = [[np.frombuffer(x, dtype=kind) for x in table.column(name).to_pylist()]
+            for name, kind in (("run", np.uint64), ("place", np.uint32))]
+    owner = np.repeat(np.arange(len(size)), [len(x) for x in rare[0]])
+    run, place = (np.concatenate(x) for x in rare)
+    kind = np.asarray(table.column("component").combine_chunks().dictionary_encode().indices)[owner]
+    order = np.lexsort((kind, run))
+    run, kind, owner = run[order], kind[order], owner[order]
+    left = size[owner] - place[order]
+    run_ends = np.append(run[1:] != run[:-1], True)
+    class_ends = run_ends | np.append(kind[1:] != kind[:-1], True)
+    behind_run, behind_class = (np.repeat(at := np.flatnonzero(ends) + 1, np.diff(at, prepend=0))
+                                for ends in (run_ends, class_ends))
+    others = behind_run - behind_class  # that have the same run, in classes further on
+    total, at, found = np.cumsum(others), 0, []
+    while at < len(others):
+        to = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + PAIRS, "right")))
+        i = np.repeat(np.arange(at, to), others[at:to])
+        j = spread(behind_class[at:to], others[at:to])
+        a, b = owner[i], owner[j]
+        fit = np.minimum(left[i], left[j]) * (1 + SIMILARITY) >= SIMILARITY * (size[a] + size[b]) - 1e-6
+        found.append(np.unique(np.minimum(a, b)[fit] << 32 | np.maximum(a, b)[fit]))
+        at = to
+    pairs = np.unique(np.concatenate(found))
+    return pa.table({"doc": table.column("doc").take(pairs >> 32),
+                     "center": table.column("doc").take(pairs & 0xFFFFFFFF)})
+
+
+def pairs_by_rare_runs(texts: DataFrame) -> DataFrame:
+    """Every pair (``doc``, ``center``) of ``texts`` (``doc``, ``component``, ``runs``)
+    of different components that may be similar."""
+    size = texts.agg(F.sum(F.octet_length("runs"))).first()[0] or 0
+    parts = size // PART_BYTES + 8
+    counts = texts.sparkSession.sparkContext.broadcast(run_counts(texts))
+
+    def find(batches):
         for batch in batches:
-            sketches = []
-            for text in utf8(batch.column(1)):
+            rows = []
+            for i, text in enumerate(utf8(batch.column(2))):
                 runs = np.frombuffer(text, dtype=np.uint32)
-                frequency = np.maximum(shared.value[runs >> np.uint32(32 - COUNTERS)], RARE)
-                sketches.append(order_sketches(runs.astype(np.uint64), SEEDS[SKETCHES:], RARE_MINIMA, frequency).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sketches, pa.binary())],
-                                             names=["doc", "sketches"])
+                rare = rarest_runs(runs, counts.value)
+                part = rare % np.uint64(parts)
+                for number in np.unique(part).tolist():
+                    place = np.flatnonzero(part == number)
+                    rows.append((i, number, len(runs), rare[place].tobytes(), place.astype(np.uint32).tobytes()))
+            if rows:
+                owner, *columns = map(pa.array, zip(*rows))
+                yield pa.RecordBatch.from_arrays([*(c.take(owner) for c in batch.columns[:2]), *columns],
+                                                 names=["doc", "component", "part", "size", "run", "place"])
 
     kind = texts.schema["doc"].dataType.simpleString()
-    return texts.select("doc", "runs").mapInArrow(sketch, f"doc {kind}, sketches binary")
+    return (texts.select("doc", "component", "runs")
+            .mapInArrow(find, f"doc {kind}, component {kind}, part long, size long, run binary, place binary")
+            .groupBy("part").applyInArrow(possible_pairs, f"doc {kind}, center {kind}"))
 
 
-def groups_of(sketched: DataFrame, sketches: int) -> DataFrame:
+def groups_of(sketched: DataFrame) -> DataFrame:
     """``group`` and ``doc`` for every sketch of every text."""
-    numbers = F.transform(F.sequence(F.lit(0), F.lit(sketches - 1)), lambda i: F.conv(
+    numbers = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda i: F.conv(
         F.hex(F.substring("sketches", i * 8 + 1, F.lit(8))), 16, -10).cast("long"))
     return sketched.select("doc", F.posexplode(numbers).alias("sketch", "value")).select(
         "doc", F.xxhash64("sketch", "value").alias("group"))
@@ -216,43 +270,28 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     texts = stored(worded.groupBy("digest").agg(F.min("doc").alias("doc")), "texts")
     runs = worded.select("doc", "runs")
 
-    def compare(groups: DataFrame, runs: DataFrame, parts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """Links between the texts of groups and their centres, the least ids, and
-        the groups without them. Groups of one class are left out. ``runs`` has
-        those of the groups' texts."""
-        if parts is None:
-            classed = groups.withColumn("component", F.col("doc"))
-        else:
-            classed = groups.join(parts, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        centres = classed.groupBy("group").agg(
-            F.min(F.struct("doc", "component")).alias("centre"), F.min("component").alias("low"),
-            F.max("component").alias("high")).where("low != high").select("group", "centre")
-        open_ = stored(classed.join(centres, "group").where("doc != centre.doc"), "groups")
-        pairs = open_.where("component != centre.component").select("doc", F.col("centre.doc").alias("center"))
-        links = stored(verified_links(pairs, runs).where("similar").select(
+    def linked(pairs: DataFrame, runs: DataFrame) -> DataFrame:
+        return stored(verified_links(pairs, runs).where("similar").select(
             F.least("doc", "center").alias("a"), F.greatest("doc", "center").alias("b")), "links")
-        return links, open_.select("group", "doc")
 
     def classes_of(links: DataFrame) -> DataFrame:
         return connected_components(links.distinct()).withColumnRenamed("node", "doc")
 
-    links, groups = compare(groups_of(texts.join(worded.select("doc", "sketches"), "doc"), SKETCHES), runs)
+    groups = groups_of(texts.join(worded.select("doc", "sketches"), "doc"))
+    centres = groups.groupBy("group").agg(F.min("doc").alias("center"), F.max("doc").alias("last")).where(
+        "center != last").select("group", "center")
+    groups = stored(groups.join(centres, "group").where("doc != center"), "groups")
+    links = linked(groups.select("doc", "center"), runs)
     parts = classes_of(links)
-    unsettled = groups.join(parts, "doc", "left").groupBy("group").agg(
-        F.min(F.coalesce("component", "doc")).alias("low"), F.max(F.coalesce("component", "doc")).alias("high")).where(
+    classed = groups.join(parts, "doc", "left").select("group", "doc", F.coalesce("component", "doc").alias("component"))
+    unsettled = classed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high")
-    again = groups.join(unsettled, "group", "left_semi").select("doc").distinct()
-    open_runs = stored(again.join(runs, "doc"), "unsettled")
-    groups = groups_of(rare_sketches(open_runs), RARE_SKETCHES)
-    found, rounds = True, 0
-    while found or rounds < LEAST_ROUNDS:
-        more, groups = compare(groups, open_runs, parts)
-        found, rounds = not more.isEmpty(), rounds + 1
-        if found:
-            links = links.union(more)
-            parts = classes_of(links)
-        elif groups.isEmpty():
-            break
+    again = classed.join(unsettled, "group", "left_semi").select("doc", "component").distinct()
+    open_texts = stored(again.join(runs, "doc"), "unsettled")
+    more = linked(pairs_by_rare_runs(open_texts), open_texts.select("doc", "runs"))
+    if not more.isEmpty():
+        links = links.union(more)
+        parts = classes_of(links)
     links = links.distinct()
     degree = links.select(F.explode(F.array("a", "b")).alias("doc")).groupBy("doc").count()
     classes = texts.join(parts, "doc", "left").join(degree, "doc", "left").select(

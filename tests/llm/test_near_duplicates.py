@@ -75,6 +75,39 @@ def test_copies_among_many_texts_with_one_long_passage(spark):
     assert [r.doc_id for r in got if r.class_id != r.doc_id % 1000] == []
 
 
+def test_no_pair_is_lost_where_most_of_the_rare_words_differ(spark):
+    """Pairs just above the threshold, among many texts that are just below it."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    passage = [word() for _ in range(150)]
+    rows = []
+    for pair in range(300):
+        words = passage + [word() for _ in range(36)]
+        rows.append((pair, " ".join(words)))
+        for i in (155, 162, 169, 176):
+            words[i] = word()
+        rows.append((1000 + pair, " ".join(words)))
+    got = d.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.doc_id for r in got if r.class_id != r.doc_id % 1000 or r.n_links != 1] == []
+
+
+def test_similar_texts_share_one_of_their_rarest_runs():
+    rng = random.Random(4)
+    counts = np.array([rng.randrange(5) for _ in range(1 << d.COUNTERS)])
+    similar = 0
+    for _ in range(2000):
+        a = [rng.randrange(1 << 32) for _ in range(rng.randint(1, 60))]
+        a += rng.choices(a, k=3)
+        b = a[:]
+        for _ in range(rng.randrange(8)):
+            b[rng.randrange(len(b))] = rng.randrange(1 << 32)
+        a, b = np.array(a, np.uint32), np.array(b, np.uint32)
+        if d.aligned_similarity(a, b) >= 0.8:
+            similar += 1
+            assert set(d.rarest_runs(a, counts).tolist()) & set(d.rarest_runs(b, counts).tolist())
+    assert similar > 500
+
+
 def test_copies_of_copies_share_a_class(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=6))
