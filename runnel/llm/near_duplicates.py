@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.llm.batches import map_texts, plain_words, utf8
+from runnel.llm.batches import map_texts, plain_words, small_batches, utf8
 from runnel.llm.components import connected_components
 from runnel.llm.key_filter import likely_rows
 from runnel.llm.repeats import spread
@@ -129,7 +129,7 @@ def sketch_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
 def verified_links(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     """``pairs`` (doc, center) with ``similar``, from the runs of both."""
     def verify(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             a, b = ([np.frombuffer(x, dtype=np.uint32) for x in utf8(c)] for c in batch.columns[2:])
             similar = [aligned_similarity(x, y) >= SIMILARITY for x, y in zip(a, b)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similar, pa.bool_())],
@@ -222,7 +222,7 @@ def pairs_by_rare_runs(texts: DataFrame) -> DataFrame:
     counts = texts.sparkSession.sparkContext.broadcast(run_counts(texts))
 
     def find(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for i, text in enumerate(utf8(batch.column(2))):
                 runs = np.frombuffer(text, dtype=np.uint32)
